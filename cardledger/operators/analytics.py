@@ -176,3 +176,55 @@ def interest_balance_check(statements: DataFrame, interest_movements: DataFrame)
     return (closed.join(sums, ["master_code", "cycle", "kind"], "left")
             .select("master_code", "cycle", "kind", accrued.alias("accrued"),
                     redeemed.alias("redeemed"), (accrued - redeemed).cast(MONEY).alias("gap")))
+
+
+def ledger_control_totals(led) -> DataFrame:
+    """One row of control totals showing how far each billing branch reached.
+
+    Each total is a one-row aggregate of its own table; the totals are stacked
+    as ``(name, value)`` rows and pivoted into one row, so no table is joined
+    to another and nothing is collected.
+    """
+    charges = led.charges
+    closed = led.statements.filter("is_closed")
+    last_closed = (closed.groupBy("master_code")
+                   .agg(F.max_by("closing_balance", "cycle").alias("last_closing")))
+    accruals = led.current_accruals.select("kind").unionByName(
+        led.penalty_accruals.select("kind"))
+
+    def count(name: str, df: DataFrame) -> DataFrame:
+        return df.agg(F.count("*").cast("decimal(38,4)").alias("value")) \
+            .select(F.lit(name).alias("name"), "value")
+
+    parts = [
+        count("n_masters", led.masters),
+        count("n_additional", led.additionals),
+        count("n_movements", led.resolved),
+        count("n_reissues", led.cards.filter(F.col("replaces").isNotNull())),
+        count("n_rejected", led.rejects),
+        count("n_suspicious", led.suspicious),
+        count("n_closed", closed),
+        count("n_interest_charged", charges.filter(F.col("seq") == 1)),
+        count("n_penalty", charges.filter(F.col("seq") == 2)),
+        count("n_atm_fee", charges.filter(F.col("seq") == 6)),
+        count("n_branch_fee", charges.filter(F.col("seq") == 7)),
+        count("n_below_zero", closed.filter(F.col("closing_balance") < 0)),
+        count("n_regular_accruals", accruals.filter(F.col("kind") == "current")),
+        count("n_penalty_accruals", accruals.filter(F.col("kind") == "penalty")),
+        last_closed.agg(F.coalesce(F.sum("last_closing"), zero()).cast("decimal(38,4)")
+                        .alias("value"))
+        .select(F.lit("last_closing_sum").alias("name"), "value"),
+    ]
+    stacked = parts[0]
+    for part in parts[1:]:
+        stacked = stacked.unionByName(part)
+    return stacked.agg(*[
+        F.max(F.when(F.col("name") == n, F.col("value"))).cast(
+            MONEY if n == "last_closing_sum" else "bigint").alias(n)
+        for n in CONTROL_TOTALS])
+
+
+CONTROL_TOTALS = ["n_masters", "n_additional", "n_movements", "n_reissues", "n_rejected",
+                  "n_suspicious", "n_closed", "n_interest_charged", "n_penalty", "n_atm_fee",
+                  "n_branch_fee", "n_below_zero", "n_regular_accruals", "n_penalty_accruals",
+                  "last_closing_sum"]

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+import tempfile
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings the ledger relies on.  AQE re-plans joins from runtime sizes (a
@@ -29,25 +31,36 @@ def build_session(app_name: str = "cardledger", master: str | None = None,
     return builder.getOrCreate()
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder the cluster names, if any."""
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
+
+    A session without one (a local run) gets a new temporary folder, so that
+    lineage is always cut by a reliable checkpoint.
+    """
     found = spark.sparkContext.getCheckpointDir()
     if found:
         return found
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        spark.sparkContext.setCheckpointDir(configured)
-        return configured
-    return None
+    if not configured:
+        configured = tempfile.mkdtemp(prefix="cardledger-checkpoints-")
+    spark.sparkContext.setCheckpointDir(configured)
+    return spark.sparkContext.getCheckpointDir() or configured
+
+
+def work_dir(spark: SparkSession, purpose: str) -> str:
+    """A new folder for one job's stored output, beside the checkpoints.
+
+    It sits in the shared checkpoint area, never on one machine's disk when a
+    cluster names that area, and is unique to this call.
+    """
+    return f"{checkpoint_dir(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(df: DataFrame) -> DataFrame:
     """Cut the lineage of a frame that later steps reuse or iterate on.
 
-    With a shared checkpoint folder the frame is checkpointed there, so a lost
-    executor costs a re-read rather than a replay of the whole plan.  Without
-    one the frame is persisted in memory and on disk.
+    The frame is checkpointed to the shared checkpoint folder, so a lost
+    executor costs a re-read rather than a replay of the whole plan.
     """
-    if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
