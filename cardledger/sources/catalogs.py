@@ -94,3 +94,38 @@ def terms_by_type(rules: DataFrame) -> DataFrame:
     for _, column, _ in N.RULES:
         complete = complete & F.col(column).isNotNull()
     return by_type.withColumn("complete", complete)
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what the
+# three catalog loads return, used to test them.
+LOAD_CATALOGS_SQL = """
+SELECT trim(section) AS kind, trim(name) AS name, min(format) AS format, min(action) AS action
+FROM catalog_entries
+WHERE name IS NOT NULL AND trim(name) <> ''
+GROUP BY trim(section), trim(name)
+"""
+
+LOAD_MOVEMENT_TYPES_SQL = """
+SELECT trim(name) AS movement_type,
+       min(trim(action)) AS action,
+       min(trim(action)) = 'Credito' AS is_credit,
+       bool_or(coalesce(trim(atm_flag) = 'SI', false)) AS counts_atm,
+       bool_or(coalesce(trim(branch_flag) = 'SI', false)) AS counts_branch
+FROM movement_kinds
+GROUP BY trim(name)
+"""
+
+LOAD_BUSINESS_RULES_SQL = """
+SELECT trim(account_type) AS account_type, trim(rule_name) AS rule_name,
+       min(trim(rule_kind)) AS kind,
+       min(CASE WHEN trim(rule_kind) = 'Monto Monetario'
+                THEN CAST(round(CAST(value AS DECIMAL(38, 12)), 4) AS DECIMAL(19, 4)) END) AS amount,
+       min(CASE WHEN trim(rule_kind) = 'Porcentaje'
+                THEN CAST(round(CAST(value AS DECIMAL(38, 12)), 6) AS DECIMAL(9, 6)) END) AS rate,
+       min(CASE WHEN trim(rule_kind) = 'Cantidad de Operaciones'
+                THEN CAST(round(CAST(value AS DECIMAL(38, 12)), 0) AS BIGINT) END) AS operations,
+       min(CASE WHEN trim(rule_kind) = 'Cantidad de Dias'
+                THEN CAST(round(CAST(value AS DECIMAL(38, 12)), 0) AS BIGINT) END) AS days
+FROM rule_values
+GROUP BY trim(account_type), trim(rule_name)
+"""

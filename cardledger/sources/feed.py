@@ -147,3 +147,63 @@ def late_feed_records(feed: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what
+# ``ingest_report`` and ``late_feed_records`` return, used to test them.
+INGEST_OPERATIONS_FEED_SQL = """
+WITH distinct_rows AS (
+    SELECT 'holder' AS record_kind, op_date, source_file, count(*) AS n_rows
+    FROM holder_events
+    GROUP BY document_value, document_type, name, username, op_date, seq, source_file
+    UNION ALL
+    SELECT 'master', op_date, source_file, count(*)
+    FROM master_events
+    GROUP BY account_code, account_type, credit_limit, holder_document, op_date, seq, source_file
+    UNION ALL
+    SELECT 'additional', op_date, source_file, count(*)
+    FROM additional_events
+    GROUP BY account_code, master_code, holder_document, op_date, seq, source_file
+    UNION ALL
+    SELECT 'card', op_date, source_file, count(*)
+    FROM card_events
+    GROUP BY card_code, account_code, expiry, op_date, seq, source_file
+    UNION ALL
+    SELECT 'movement', op_date, source_file, count(*)
+    FROM movement_events
+    GROUP BY movement_type, card_code, movement_date, amount, description, reference,
+             new_card_code, op_date, seq, source_file
+)
+SELECT record_kind, op_date,
+       CAST(count(*) AS BIGINT) AS n_records,
+       CAST(sum(n_rows - 1) AS BIGINT) AS n_copies,
+       CAST(count(*) FILTER (WHERE try_cast(regexp_extract(regexp_extract(source_file, '([^/]*)$', 1),
+                                    '(\\d{4}-\\d{2}-\\d{2})', 1) AS DATE) > op_date) AS BIGINT) AS n_late
+FROM distinct_rows
+GROUP BY record_kind, op_date
+"""
+
+LATE_FEED_RECORDS_SQL = """
+WITH records AS (
+    SELECT DISTINCT 'holder' AS record_kind, op_date, seq, source_file,
+           trim(document_value) AS record_key FROM holder_events
+    UNION ALL
+    SELECT DISTINCT 'master', op_date, seq, source_file, CAST(account_code AS VARCHAR)
+    FROM master_events
+    UNION ALL
+    SELECT DISTINCT 'additional', op_date, seq, source_file, CAST(account_code AS VARCHAR)
+    FROM additional_events
+    UNION ALL
+    SELECT DISTINCT 'card', op_date, seq, source_file, trim(card_code) FROM card_events
+    UNION ALL
+    SELECT DISTINCT 'movement', op_date, seq, source_file, trim(card_code) FROM movement_events
+), dated AS (
+    SELECT *, try_cast(regexp_extract(regexp_extract(source_file, '([^/]*)$', 1),
+                                      '(\\d{4}-\\d{2}-\\d{2})', 1) AS DATE) AS file_day
+    FROM records
+)
+SELECT record_kind, op_date, seq, source_file, record_key,
+       CAST(date_diff('day', op_date, file_day) AS INTEGER) AS days_late
+FROM dated
+WHERE file_day > op_date
+"""
