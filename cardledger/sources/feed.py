@@ -125,13 +125,13 @@ def ingest_report(feed: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-RECORD_KEYS = {
-    "holder": F.trim("document_value"),
-    "master": F.col("account_code").cast("string"),
-    "additional": F.col("account_code").cast("string"),
-    "card": F.trim("card_code"),
-    "movement": F.trim("card_code"),
-}
+def record_key(kind: str) -> Column:
+    """A record's key as text: document, account code or card code."""
+    if kind == "holder":
+        return F.trim("document_value")
+    if kind in ("master", "additional"):
+        return F.col("account_code").cast("string")
+    return F.trim("card_code")
 
 
 def late_feed_records(feed: dict[str, DataFrame]) -> DataFrame:
@@ -142,7 +142,7 @@ def late_feed_records(feed: dict[str, DataFrame]) -> DataFrame:
         lag = F.datediff(file_day(F.col("source_file")), F.col("op_date"))
         parts.append(df.filter(lag > 0).select(
             F.lit(kind).alias("record_kind"), "op_date", "seq", "source_file",
-            RECORD_KEYS[kind].alias("record_key"), lag.cast("int").alias("days_late")))
+            record_key(kind).alias("record_key"), lag.cast("int").alias("days_late")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
