@@ -333,8 +333,13 @@ def decide(holder_events: DataFrame, master_events: DataFrame, additional_events
     resolution = card_table.select(
         "card_code", "account_code", "master_code", F.col("issued_on").alias("_on"),
         F.col("issued_seq").alias("_on_seq"), "invalidated_on", "invalidated_seq")
-    resolved = (movements.join(resolution, "card_code", "left")
-                .join(won_reissues, "seq", "left"))
+    # Only reissues can lose a card-code claim, so only they are joined to the
+    # claims' outcome; the bulk of the movements is not shuffled again by seq.
+    with_card = movements.join(resolution, "card_code", "left")
+    resolved = (with_card.filter(F.col("new_card_code").isNull())
+                .withColumn("_won", F.lit(None).cast("boolean"))
+                .unionByName(with_card.filter(F.col("new_card_code").isNotNull())
+                             .join(won_reissues, "seq", "left")))
     issued_before = F.coalesce(
         _earlier(F.col("_on"), F.col("_on_seq"), F.col("op_date"), F.col("seq")), F.lit(False))
     reason = F.coalesce(

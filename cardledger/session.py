@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings the ledger relies on.  AQE re-plans joins from runtime sizes (a
@@ -64,4 +65,10 @@ def materialize(df: DataFrame) -> DataFrame:
     executor costs a re-read rather than a replay of the whole plan.
     """
     checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Persist first: writing a checkpoint otherwise computes the plan twice,
+    # once for the eager count and once for the files.
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()

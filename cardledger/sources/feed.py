@@ -98,7 +98,7 @@ def write_feed_tables(frames: dict[str, DataFrame], path: str, mode: str = "over
     Exact repeats (re-delivered files) are dropped before writing.
     """
     for name, df in frames.items():
-        (df.dropDuplicates(["seq"])
+        (df.distinct()
          .withColumn("op_month", F.date_format("op_date", "yyyy-MM"))
          .write.mode(mode).partitionBy("op_month").parquet(f"{path}/{name}"))
 

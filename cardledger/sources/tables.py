@@ -36,8 +36,13 @@ class Tables:
         return {name: getattr(self, name) for name in self.FEED}
 
     def distinct_feed(self) -> "Tables":
-        """The same tables with re-delivered copies dropped (one row per seq)."""
-        return replace(self, **{name: df.dropDuplicates(["seq"])
+        """The same tables with re-delivered copies dropped (one row per seq).
+
+        Rows equal in ``seq`` are exact copies, so a plain ``distinct`` keeps
+        one row per ``seq``; it plans as a hash aggregate with a map-side
+        combine instead of a sort over the whole feed.
+        """
+        return replace(self, **{name: df.distinct()
                                 for name, df in self.feed().items()})
 
     def with_feed(self, **frames: DataFrame) -> "Tables":
