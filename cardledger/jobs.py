@@ -18,6 +18,7 @@ from cardledger.operators import analytics, cards, posting, reports
 from cardledger.operators.accounts import account_terms as _account_terms
 from cardledger.plans.ledger import Ledger
 from cardledger.schemas import MONEY
+from cardledger.session import apply_job_conf
 from cardledger.sources import catalogs, feed
 from cardledger.sources.tables import read_table, read_tables
 
@@ -48,6 +49,7 @@ def to_date(value: DateLike) -> dt.date | None:
 def ledger(spark: SparkSession, data_dir: str, as_of: DateLike = None, cycle: str = "30d",
            rate_mode: str = "multiply") -> Ledger:
     """The ledger over the tables in ``data_dir``; tables are planned lazily."""
+    apply_job_conf(spark)
     return Ledger(read_tables(spark, data_dir), as_of=to_date(as_of), cycle=cycle,
                   rate_mode=rate_mode)
 
@@ -383,6 +385,11 @@ def approx_active_cards_by_month(spark: SparkSession, data_dir: str,
     return analytics.approx_active_cards_by_month(ledger(spark, data_dir, as_of).resolved)
 
 
+def double_post_candidates(spark: SparkSession, data_dir: str,
+                           as_of: DateLike = None) -> DataFrame:
+    return analytics.double_post_candidates(ledger(spark, data_dir, as_of).resolved)
+
+
 def approx_balance_quantiles(spark: SparkSession, data_dir: str, as_of: DateLike = None,
                              cycle: str = "30d", rate_mode: str = "multiply") -> DataFrame:
     led = ledger(spark, data_dir, as_of, cycle, rate_mode)

@@ -97,6 +97,32 @@ def suspicious_by_card(cards: DataFrame, suspicious: DataFrame) -> DataFrame:
                     "last_use"))
 
 
+def double_post_candidates(resolved: DataFrame) -> DataFrame:
+    """Accepted movements that repeat an earlier one: same card, amount, reference and day.
+
+    The feed sometimes posts one purchase twice under a later ``seq``.  Both
+    posts stay in the ledger; this lists every post after the first of its
+    group with the group's first ``seq`` and size, for review.  Groups are
+    aggregated on all four keys (partial aggregation first), and only the
+    groups with repeats are joined back, so a hot card's rows are never
+    gathered in one task.
+    """
+    keys = ["card_code", "amount", "reference", "op_date"]
+    repeated = (resolved.groupBy(*keys)
+                .agg(F.count("*").alias("n_posts"), F.min("seq").alias("first_seq"))
+                .filter(F.col("n_posts") > 1)
+                .select(*[F.col(k).alias(f"_{k}") for k in keys], "n_posts", "first_seq"))
+    # A missing reference repeats like any other value.
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+    cond = same[0]
+    for c in same[1:]:
+        cond = cond & c
+    return (resolved.join(repeated, cond)
+            .filter(F.col("seq") > F.col("first_seq"))
+            .select("master_code", "op_date", "seq", "card_code", "amount", "reference",
+                    "first_seq", F.col("n_posts").cast("bigint")))
+
+
 def approx_active_cards_by_month(resolved: DataFrame, rsd: float = 0.005) -> DataFrame:
     """Estimated distinct cards used per month (HyperLogLog++, mergeable)."""
     return (resolved.groupBy(F.trunc("op_date", "month").alias("month"))

@@ -22,13 +22,35 @@ DEFAULT_CONF = {
 }
 
 
+# SQL settings every job applies to the session it is given.  Requiring all
+# clustering keys makes an aggregate or window on (master_code, cycle) or on a
+# full duplicate key shuffle on all of its keys, after a map-side partial
+# aggregate, instead of reusing a partitioning on master_code or card_code
+# alone, which would put a hot account or card (a tenth of all rows) in one
+# task.  Adaptive execution re-plans joins from runtime sizes and splits
+# skewed join partitions.
+JOB_CONF = {
+    "spark.sql.requireAllClusterKeysForDistribution": "true",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+}
+
+
+def apply_job_conf(spark: SparkSession) -> SparkSession:
+    """Set the SQL settings the jobs rely on in ``spark``'s session."""
+    for key, value in JOB_CONF.items():
+        spark.conf.set(key, value)
+    return spark
+
+
 def build_session(app_name: str = "cardledger", master: str | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Create or reuse a session with the ledger's defaults; ``conf`` wins."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
+    for key, value in {**DEFAULT_CONF, **JOB_CONF, **(conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
