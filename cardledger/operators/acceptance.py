@@ -330,9 +330,15 @@ def decide(holder_events: DataFrame, master_events: DataFrame, additional_events
                           "invalidation_motive", "claim_seq"))
     card_table = materialize(card_table)
 
-    resolution = card_table.select(
+    # The master's opening day and type ride along with each card, so placing
+    # a movement on its statement needs no second shuffle of the movements.
+    owners = masters.filter(F.col("reason").isNull()).select(
+        F.col("account_code").alias("master_code"),
+        F.col("op_date").alias("master_opened_on"), F.col("account_type").alias("master_type"))
+    resolution = card_table.join(owners, "master_code", "left").select(
         "card_code", "account_code", "master_code", F.col("issued_on").alias("_on"),
-        F.col("issued_seq").alias("_on_seq"), "invalidated_on", "invalidated_seq")
+        F.col("issued_seq").alias("_on_seq"), "invalidated_on", "invalidated_seq",
+        "master_opened_on", "master_type")
     # Only reissues can lose a card-code claim, so only they are joined to the
     # claims' outcome; the bulk of the movements is not shuffled again by seq.
     with_card = movements.join(resolution, "card_code", "left")
@@ -372,4 +378,4 @@ def resolved_movements(decisions: Decisions) -> DataFrame:
         "master_code", "op_date", "seq", "account_code", "card_code", "movement_type",
         "action", "is_credit", "movement_date", F.col("amount").cast(MONEY).alias("amount"),
         "signed_amount", "description", "reference", "new_card_code", "invalidated_on",
-        "invalidated_seq")
+        "invalidated_seq", "master_opened_on", "master_type")

@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -44,13 +44,24 @@ FOLD_ROW = T.StructType([
 
 
 def additional_counts(closed: DataFrame, additionals: DataFrame) -> DataFrame:
-    """Number of additional accounts of each master opened on or before each close."""
-    subs = additionals.select(F.col("master_code").alias("_owner"),
-                              F.col("opened_on").alias("_opened"))
-    return (closed.select("master_code", "cycle", "close_date")
-            .join(subs, (F.col("_owner") == F.col("master_code")) &
-                  (F.col("_opened") <= F.col("close_date")))
-            .groupBy("master_code", "cycle").agg(F.count("*").alias("n_additional")))
+    """Number of additional accounts of each master opened on or before each close.
+
+    An as-of count without pairing closes with accounts: openings are counted
+    per master and day, and a running sum over each master's days (openings
+    sort before a close on the same day) gives the count at every close.
+    """
+    opened = (additionals.groupBy("master_code", F.col("opened_on").alias("day"))
+              .agg(F.count("*").alias("n")))
+    events = (opened.select("master_code", "day", F.lit(0).alias("kind"), "n",
+                            F.lit(None).cast("int").alias("cycle"))
+              .unionByName(closed.select("master_code", F.col("close_date").alias("day"),
+                                         F.lit(1).alias("kind"), F.lit(0).cast("bigint")
+                                         .alias("n"), F.col("cycle").cast("int"))))
+    so_far = Window.partitionBy("master_code").orderBy("day", "kind").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    return (events.withColumn("n_additional", F.sum("n").over(so_far))
+            .filter(F.col("kind") == 1)
+            .select("master_code", "cycle", "n_additional"))
 
 
 def cycle_inputs(cycles: DataFrame, activity: DataFrame, master_terms: DataFrame,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardledger.functions import names as N
@@ -92,16 +92,26 @@ def latest_card(cycles: DataFrame, cards: DataFrame) -> DataFrame:
     """The master's own newest card at each close: charges are booked to it.
 
     Newest is the greatest ``(issued_on, issued_seq, card_code)`` issued on or
-    before the closing day, whether or not it was invalidated since.
+    before the closing day, whether or not it was invalidated since.  This is
+    an as-of look-up done without pairing cycles with cards: cards are first
+    reduced to the newest per master and issue day, then a window over each
+    master's days carries the newest card forward to every close (an issue on
+    the closing day sorts before the close).
     """
-    own = cards.filter(F.col("account_code") == F.col("master_code")).select(
-        F.col("master_code").alias("_owner"), "card_code", "issued_on", "issued_seq")
-    closed = cycles.filter("is_closed").select("master_code", "cycle", "close_date")
-    candidates = closed.join(own, (F.col("_owner") == F.col("master_code")) &
-                             (F.col("issued_on") <= F.col("close_date")), "left")
-    best = F.max(F.when(F.col("card_code").isNotNull(),
-                        F.struct("issued_on", "issued_seq", "card_code")))
-    return (candidates.groupBy("master_code", "cycle", "close_date")
-            .agg(best.alias("_best"))
-            .select("master_code", "cycle", "close_date",
-                    F.col("_best.card_code").alias("card_code")))
+    own = cards.filter(F.col("account_code") == F.col("master_code"))
+    per_day = (own.groupBy("master_code", F.col("issued_on").alias("day"))
+               .agg(F.max(F.struct("issued_on", "issued_seq", "card_code")).alias("best")))
+    closes = cycles.filter("is_closed").select("master_code", "cycle", "close_date")
+    events = (per_day.select("master_code", "day", F.lit(0).alias("kind"), "best",
+                             F.lit(None).cast("int").alias("cycle"))
+              .unionByName(closes.select("master_code", F.col("close_date").alias("day"),
+                                         F.lit(1).alias("kind"),
+                                         F.lit(None).cast(per_day.schema["best"].dataType)
+                                         .alias("best"),
+                                         F.col("cycle").cast("int").alias("cycle"))))
+    so_far = Window.partitionBy("master_code").orderBy("day", "kind").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    return (events.withColumn("_newest", F.last("best", ignorenulls=True).over(so_far))
+            .filter(F.col("kind") == 1)
+            .select("master_code", "cycle", F.col("day").alias("close_date"),
+                    F.col("_newest.card_code").alias("card_code")))

@@ -16,25 +16,25 @@ SUB_COUNTER_COLUMNS = ["total_purchases", "n_purchases", "total_withdrawals", "n
                        "total_debits", "n_atm", "n_branch"]
 
 
-def assign_statement(resolved: DataFrame, masters: DataFrame, type_terms: DataFrame,
+def assign_statement(resolved: DataFrame, type_terms: DataFrame,
                      cycle: str = "30d") -> DataFrame:
     """Put each accepted movement on its master's statement open on its ``op_date``.
 
     The customer's ``movement_date`` never moves a movement, so a back-dated
     purchase joins the open cycle and restates nothing.  The cycle, its close
-    and its due date are arithmetic on the master's opening date, so this is
-    a join with the (much smaller) master table only.
+    and its due date are arithmetic on the master's opening date, which the
+    resolved movement already carries, so the only join is the broadcast of
+    the per-type payment days (a fixed-size table).
     """
-    owner = masters.select("master_code", F.col("opened_on").alias("_opened"),
-                           "account_type")
-    days = F.broadcast(type_terms.select("account_type", "payment_days"))
-    k = cycle_of(F.col("op_date"), F.col("_opened"), cycle)
-    return (resolved.join(owner, "master_code").join(days, "account_type")
-            .withColumn("cycle", k)
-            .withColumn("close_date", close_of(F.col("cycle"), F.col("_opened"), cycle))
-            .withColumn("due_date", due_of(F.col("cycle"), F.col("_opened"),
-                                           F.col("payment_days"), cycle))
-            .drop("_opened", "account_type", "payment_days"))
+    days = F.broadcast(type_terms.select(F.col("account_type").alias("master_type"),
+                                         "payment_days"))
+    opened = F.col("master_opened_on")
+    return (resolved.join(days, "master_type", "left")
+            .withColumn("cycle", cycle_of(F.col("op_date"), opened, cycle))
+            .withColumn("close_date", close_of(F.col("cycle"), opened, cycle))
+            .withColumn("due_date", due_of(F.col("cycle"), opened, F.col("payment_days"),
+                                           cycle))
+            .drop("master_opened_on", "master_type", "payment_days"))
 
 
 def _sum_if(cond: Column, value: Column | None = None) -> Column:

@@ -132,8 +132,8 @@ class Ledger:
 
     @cached_property
     def assigned(self) -> DataFrame:
-        return materialize(posting.assign_statement(self.resolved, self.masters,
-                                                    self.type_terms, self.cycle))
+        return materialize(posting.assign_statement(self.resolved, self.type_terms,
+                                                    self.cycle))
 
     @cached_property
     def cycles(self) -> DataFrame:
