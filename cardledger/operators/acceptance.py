@@ -257,19 +257,21 @@ def settle_cards(cards: DataFrame, movements: DataFrame) -> tuple[DataFrame, Dat
                 .filter(_earlier(F.col("_on"), F.col("_on_seq"), F.col("op_date"), F.col("seq")))
                 .drop("_on", "_on_seq"))
 
-    valid = reissues.filter(F.lit(False)).select(
+    none = reissues.filter(F.lit(False)).select(
         "seq", "op_date", "card_code", "new_card_code", "movement_type",
         F.lit(None).cast("bigint").alias("account_code"),
         F.lit(None).cast("bigint").alias("master_code"))
+    # First guess: reissues of cards issued by card records.  Chains of
+    # replacements and contested codes take one more round per link.
+    valid = materialize(validate(issue(none)))
     for _ in range(MAX_ROUNDS):
-        card_table = materialize(issue(valid))
-        nxt = materialize(validate(card_table))
+        nxt = materialize(validate(issue(valid)))
         if _same_keys(valid, nxt, ["seq", "account_code"]):
             break
         valid = nxt
     else:
         raise RuntimeError("card acceptance did not settle")
-    return card_table, valid
+    return materialize(issue(valid)), valid
 
 
 def invalidations(accepted_reissues: DataFrame) -> DataFrame:

@@ -49,7 +49,9 @@ class Ledger:
         self.rate_mode = rate_mode
         feed = tables.distinct_feed()
         if as_of is None:
-            as_of = last_feed_day(feed).first()["as_of"]
+            # Copies share their op_date, so the raw tables give the same last
+            # day without the deduplicating shuffle.
+            as_of = last_feed_day(tables).first()["as_of"]
         else:
             feed = feed.filter_feed(F.col("op_date") <= F.lit(as_of))
         self.as_of: dt.date = as_of
