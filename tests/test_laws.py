@@ -78,3 +78,18 @@ def test_results_do_not_depend_on_partitioning(spark, data_dir):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "4")
     assert sorted(before) == sorted(after)
+
+
+@pytest.mark.parametrize("cycle,rate_mode", [("monthly", "multiply"), ("30d", "divide")])
+def test_other_calendar_and_rate_mode_keep_the_laws(spark, data_dir, cycle, rate_mode):
+    led = jobs.ledger(spark, f"{data_dir}/sf0.001", cycle=cycle, rate_mode=rate_mode)
+    rec = analytics.statement_reconciliation(led.statements, led.activity, led.charges)
+    assert rec.count() > 0
+    assert rec.filter((F.col("difference") != 0) |
+                      (F.coalesce("next_opening_gap", F.lit(0)) != 0)).count() == 0
+    check = analytics.interest_balance_check(led.statements, led.interest_movements)
+    assert check.filter(F.col("gap") != 0).count() == 0
+    if cycle == "monthly":
+        closes = led.cycles.join(led.masters.select("master_code", "opened_on"), "master_code")
+        assert closes.filter(F.col("close_date") !=
+                             F.add_months("opened_on", F.col("cycle"))).count() == 0
