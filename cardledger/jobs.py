@@ -313,7 +313,8 @@ def ledger_control_totals(spark: SparkSession, data_dir: str, as_of: DateLike =
 def additional_account_movements(spark: SparkSession, data_dir: str, as_of: DateLike = None,
                                  cycle: str = "30d", rate_mode: str = "multiply") -> DataFrame:
     led = ledger(spark, data_dir, as_of, cycle, rate_mode)
-    return reports.additional_account_movements(led.movements, led.sub_statements)
+    return reports.register_additional_account_view(
+        reports.additional_account_movements(led.movements, led.sub_statements))
 
 
 def card_movements(spark: SparkSession, data_dir: str, as_of: DateLike = None,

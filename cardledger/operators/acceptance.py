@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from cardledger.functions import names as N
 from cardledger.functions.columns import clean, signed_amount
 from cardledger.schemas import MONEY, RECORD_KINDS
-from cardledger.session import materialize
+from cardledger.session import materialize, reuse
 from cardledger.sources.catalogs import catalog_names
 
 KIND_RANK = {kind: rank for rank, kind in enumerate(RECORD_KINDS)}
@@ -234,7 +234,7 @@ def settle_cards(cards: DataFrame, movements: DataFrame) -> tuple[DataFrame, Dat
                       F.col("seq").alias("claim_seq")))
     reissues = movements.filter(F.col("_static").isNull() & F.col("new_card_code").isNotNull()) \
         .select("seq", "op_date", "card_code", "new_card_code", "movement_type")
-    reissues = materialize(reissues)
+    reissues = reuse(reissues)
 
     def issue(valid: DataFrame) -> DataFrame:
         replacement = valid.select(
@@ -299,7 +299,7 @@ def decide(holder_events: DataFrame, master_events: DataFrame, additional_events
            card_events: DataFrame, movement_events: DataFrame, catalog: DataFrame,
            movement_types: DataFrame, type_terms: DataFrame) -> Decisions:
     """Apply every acceptance test to distinct feed records."""
-    holders = materialize(decide_holders(holder_events, catalog))
+    holders = reuse(decide_holders(holder_events, catalog))
     accepted_holders = holders.filter(F.col("reason").isNull()).select(
         "document_value", F.col("op_date").alias("created_on"))
 

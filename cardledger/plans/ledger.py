@@ -20,7 +20,7 @@ from cardledger.functions.columns import CYCLE_MODES, RATE_MODES
 from cardledger.functions.windows import running_sum
 from cardledger.operators import acceptance, accounts, billing, cards, cycles, interest, posting
 from cardledger.schemas import MONEY
-from cardledger.session import materialize
+from cardledger.session import materialize, reuse
 from cardledger.sources import catalogs
 from cardledger.sources.tables import Tables, last_feed_day
 
@@ -72,7 +72,7 @@ class Ledger:
 
     @cached_property
     def type_terms(self) -> DataFrame:
-        return materialize(catalogs.terms_by_type(self.rules))
+        return reuse(catalogs.terms_by_type(self.rules))
 
     # -- acceptance -------------------------------------------------------
     @cached_property
@@ -139,7 +139,7 @@ class Ledger:
 
     @cached_property
     def cycles(self) -> DataFrame:
-        return materialize(cycles.billing_cycles(self.masters, self.type_terms, self.as_of,
+        return reuse(cycles.billing_cycles(self.masters, self.type_terms, self.as_of,
                                                  self.cycle))
 
     @cached_property

@@ -94,3 +94,14 @@ def materialize(df: DataFrame) -> DataFrame:
         return df.checkpoint(eager=True)
     finally:
         df.unpersist()
+
+
+def reuse(df: DataFrame) -> DataFrame:
+    """Keep a small-plan frame that several later steps read, without an extra job.
+
+    The frame is persisted lazily in memory and on disk, so the first step
+    that needs it computes it once.  Meant for frames whose plan is short
+    (fixed-size catalogs, or frames built on checkpointed ones): a lost block
+    is recomputed cheaply, and the plans that embed it stay small.
+    """
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
