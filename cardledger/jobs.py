@@ -18,7 +18,7 @@ from cardledger.operators import analytics, cards, posting, reports
 from cardledger.operators.accounts import account_terms as _account_terms
 from cardledger.plans.ledger import Ledger
 from cardledger.schemas import MONEY
-from cardledger.session import apply_job_conf
+from cardledger.session import apply_job_conf, work_dir
 from cardledger.sources import catalogs, feed
 from cardledger.sources.tables import read_table, read_tables
 
@@ -71,9 +71,18 @@ def _charges(led: Ledger, seqs: tuple[int, ...]) -> DataFrame:
 # Sources and catalogs
 # ---------------------------------------------------------------------------
 
-def ingest_operations_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per record kind and day: distinct records, dropped copies and late records."""
-    return feed.ingest_report(_feed(spark, data_dir))
+def ingest_operations_feed(spark: SparkSession, data_dir: str,
+                           out_dir: str | None = None) -> DataFrame:
+    """Store the typed feed tables without copies; report what arrived per kind and day.
+
+    The five tables, read with their declared schemas, are written under
+    ``out_dir`` (default: a new folder in the session's shared work area) by
+    operation month, one copy of each record.  The report counts, per record
+    kind and day, distinct records, dropped copies and late records.
+    """
+    frames = _feed(spark, data_dir)
+    feed.write_feed_tables(frames, out_dir or work_dir(spark, "feed-tables"))
+    return feed.ingest_report(frames)
 
 
 def late_feed_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -92,7 +92,8 @@ def read_feed_xml(spark: SparkSession, path: str) -> dict[str, DataFrame]:
     return frames
 
 
-def write_feed_tables(frames: dict[str, DataFrame], path: str, mode: str = "overwrite") -> None:
+def write_feed_tables(frames: dict[str, DataFrame], path: str,
+                      mode: str = "errorifexists") -> None:
     """Store typed feed tables under ``path``, one folder per table, by op month.
 
     Exact repeats (re-delivered files) are dropped before writing.
@@ -100,6 +101,7 @@ def write_feed_tables(frames: dict[str, DataFrame], path: str, mode: str = "over
     for name, df in frames.items():
         (df.distinct()
          .withColumn("op_month", F.date_format("op_date", "yyyy-MM"))
+         .hint("rebalance", "op_month")
          .write.mode(mode).partitionBy("op_month").parquet(f"{path}/{name}"))
 
 
