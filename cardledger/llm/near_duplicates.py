@@ -23,6 +23,8 @@ REGISTERS, BAND_REGISTERS = 128, 4
 MANTISSA_BITS = 10
 #: Pairs go on to the exact test from an estimate this far below the limit: over four standard errors.
 ESTIMATE_SLACK = 0.16
+#: Documents of one block, where the members of a neighbourhood are compared in blocks.
+BLOCK_DOCUMENTS = 2_000
 
 _KEYS = mixed(np.arange(1, 2 * REGISTERS + 1, dtype=np.uint64))
 _FLIPS, _FACTORS = _KEYS[:REGISTERS], _KEYS[REGISTERS:] | np.uint64(1)
@@ -116,19 +118,81 @@ def _alike(batch: pa.RecordBatch) -> np.ndarray:
     return out
 
 
-def _with_both(pairs: DataFrame, table: DataFrame, key: str, values: dict[str, str]) -> DataFrame:
+def _with_both(pairs: DataFrame, table: DataFrame, values: dict[str, str]) -> DataFrame:
     """``pairs`` with columns of ``table`` for either side, named with ``_a`` and ``_b``."""
     for side in ("a", "b"):
-        pairs = pairs.join(table.select(F.col(key).alias(side), *[F.col(v).alias(f"{n}_{side}") for n, v in values.items()]), side)
+        pairs = pairs.join(table.select(F.col("doc_id").alias(side), *[F.col(v).alias(f"{n}_{side}") for n, v in values.items()]), side)
     return pairs
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
-    """Those of the candidate pairs whose whole shingle sets are alike enough."""
-    likely = store(_pairs_where(_with_both(pairs, sets, "doc_id", {"registers": "registers", "size": "n_shingles"}), _likely), "likely-pairs")
-    wanted = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = store(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(wanted, "doc_id").dropDuplicates(["doc_id"]), "paired-texts")
-    return store(_pairs_where(_with_both(likely, texts, "doc_id", {"text": "text"}), _alike), "links")
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of each value of the first column, which must come sorted by it."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        keys = batch.column(0).to_numpy()
+        cuts = [0, *np.flatnonzero(np.diff(keys)) + 1, len(keys)] if len(keys) else [0]
+        for a, b in zip(cuts, cuts[1:], strict=False):
+            if held and held[-1].column(0)[0].as_py() != keys[a]:
+                yield pa.Table.from_batches(held)
+                held = []
+            held.append(batch.slice(a, b - a))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _joining_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In each run of documents, links between strays and others that join two parts.
+
+    Each stray's set is compared with all others in one pass over the run's
+    shingles.  A link between parts that are joined already is left out.
+    """
+    for table in _runs(batches):
+        rows = table.combine_chunks().to_batches()[0]
+        ids, strays = rows["doc_id"].to_pylist(), np.flatnonzero(rows["stray"].to_numpy(zero_copy_only=False))
+        parts = rows["part"].to_numpy().copy()
+        hashes, begins = distinct_shingles(*utf8_column(rows["text"]))
+        _, numbers = np.unique(hashes, return_inverse=True)
+        sizes, links = np.diff(begins), []
+        marked = np.zeros(len(numbers) + 1, bool)
+        for x in strays:
+            own = numbers[begins[x]:begins[x + 1]]
+            marked[own] = True
+            shared = np.add.reduceat(marked[numbers], begins[:-1], dtype=np.int64)
+            marked[own] = False
+            for y in np.flatnonzero(OF_ALL * shared >= LEAST_SHARED * (sizes + sizes[x] - shared)):
+                if parts[x] != parts[y]:
+                    links.append((ids[x], ids[y]))
+                    parts[parts == parts[y]] = parts[x]
+        if links:
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*links, strict=True)], names=["a", "b"])
+
+
+def _links_across(members: DataFrame, parts: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links between documents of one bucket that ``parts`` (``doc_id, part``) holds apart.
+
+    Parts that meet in buckets form a neighbourhood.  All of its documents
+    outside the largest part, the strays, are compared with all of its
+    documents, in blocks of a fixed size, and only links that join parts are
+    returned.
+    """
+    placed = members.join(parts, "doc_id", "left").select("band", "doc_id", F.coalesce("part", "doc_id").alias("part"))
+    lowest = placed.groupBy("band").agg(F.min("part").alias("low"), F.max("part").alias("high")).filter("low < high").select("band", "low")
+    apart = store(placed.join(lowest, "band").select("doc_id", "part", "low").distinct(), "unsettled")
+    near = connected_components(apart.filter("low < part").select("low", "part").distinct())
+    there = store(apart.select("doc_id", "part").distinct().join(near.select(F.col("id").alias("part"), F.col("component").alias("area")), "part"), "areas")
+    by_part = there.groupBy("area", "part").agg(F.count("*").alias("n"))
+    areas = by_part.groupBy("area").agg(F.max(F.struct("n", "part")).alias("home"), F.sum("n").alias("n"))
+    blocks, stray_blocks = F.ceil(F.col("n") / BLOCK_DOCUMENTS), F.ceil((F.col("n") - F.col("home.n")) / BLOCK_DOCUMENTS)
+    turn = F.xxhash64("doc_id")
+    dealt = there.join(areas, "area").select(
+        "area", "doc_id", "part", (F.col("part") != F.col("home.part")).alias("stray"), F.pmod(turn, blocks).alias("block"),
+        F.pmod(turn, stray_blocks).alias("stray_block"), blocks.alias("blocks"), stray_blocks.alias("stray_blocks"))
+    as_target = dealt.select("area", "doc_id", "part", F.lit(False).alias("stray"), "block", F.explode(F.sequence(F.lit(0), F.col("stray_blocks") - 1)).alias("stray_block"))
+    as_stray = dealt.filter("stray").select("area", "doc_id", "part", "stray", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "stray_block")
+    tasks = as_target.union(as_stray).groupBy("area", "block", "stray_block", "doc_id", "part").agg(F.max("stray").alias("stray"))
+    rows = tasks.select(F.xxhash64("area", "block", "stray_block").alias("task"), "doc_id", "part", "stray").join(texts, "doc_id")
+    sorted_rows = rows.select("task", "doc_id", "part", "stray", "text").repartition("task").sortWithinPartitions("task", "doc_id")
+    return store(sorted_rows.mapInArrow(_joining_links, "a long, b long"), "links")
 
 
 def band_keys(registers: Column) -> Column:
@@ -146,9 +210,9 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
     Documents with equal shingle sets form one class, so copies are never
     paired.  In each band's bucket every class is first tried against the
-    smallest id only.  What the links found then leave apart in one bucket is
-    tried across the parts, so no link is lost and a large group never forms
-    all its pairs.
+    smallest id only.  What those links leave apart in one bucket is then
+    compared as whole sets, block by block, so no link is lost and no table of
+    all pairs of a large group arises.
     """
     signed = store(signatures(docs), "signatures")
     classes = store(signed.filter("n_shingles > 0").groupBy("set_a", "set_b").agg(F.min("doc_id").alias("class_id")), "classes")
@@ -158,16 +222,15 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     shared = bands.groupBy("band").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).filter("n > 1")
     members = store(bands.join(shared.drop("n"), "band"), "bucket-members")
 
+    wanted = members.select("doc_id").distinct()
+    texts = store(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(wanted.hint("merge"), "doc_id")
+                  .dropDuplicates(["doc_id"]), "shared-texts")
+
     tried = members.filter("doc_id != first").select(F.col("first").alias("a"), F.col("doc_id").alias("b")).distinct()
-    links = _confirmed(tried, sets, docs)
-    parts = connected_components(links).select(F.col("id").alias("doc_id"), "component")
-    placed = members.join(parts, "doc_id", "left").select("band", "doc_id", "first", F.coalesce("component", "doc_id").alias("part"))
-    split = placed.groupBy("band").agg(F.min("part").alias("low"), F.max("part").alias("high")).filter("low < high").select("band")
-    apart = store(placed.join(split, "band"), "unsettled-buckets")
-    one, other = (apart.select("band", "first", F.col("doc_id").alias(n), F.col("part").alias(f"part_{n}")) for n in ("x", "y"))
-    across = (one.join(other.drop("first"), "band").filter("part_x < part_y and x != first and y != first")
-              .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
-    links = links.union(_confirmed(across, sets, docs))
+    likely = _pairs_where(_with_both(tried, sets, {"registers": "registers", "size": "n_shingles"}), _likely)
+    links = store(_pairs_where(_with_both(store(likely, "likely-pairs"), texts, {"text": "text"}), _alike), "links")
+    parts = connected_components(links).select(F.col("id").alias("doc_id"), F.col("component").alias("part"))
+    links = links.union(_links_across(members, parts, texts))
 
     groups = connected_components(links).select(F.col("id").alias("class_id"), "component")
     of_class = classes.join(groups, "class_id", "left").select("set_a", "set_b", F.coalesce("component", "class_id").alias("component"))
