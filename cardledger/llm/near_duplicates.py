@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardledger.llm.common import connected_components, read_table, share_package, store
+from cardledger.llm.common import connected_components, read_table, share_package, sorted_runs, store
 from cardledger.llm.textscan import chunks, mixed, shingle_hashes, utf8_column
 
 #: Similarity as a fraction, so that the limit is met exactly.
@@ -125,28 +125,13 @@ def _with_both(pairs: DataFrame, table: DataFrame, values: dict[str, str]) -> Da
     return pairs
 
 
-def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """The rows of each value of the first column, which must come sorted by it."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        keys = batch.column(0).to_numpy()
-        cuts = [0, *np.flatnonzero(np.diff(keys)) + 1, len(keys)] if len(keys) else [0]
-        for a, b in zip(cuts, cuts[1:], strict=False):
-            if held and held[-1].column(0)[0].as_py() != keys[a]:
-                yield pa.Table.from_batches(held)
-                held = []
-            held.append(batch.slice(a, b - a))
-    if held:
-        yield pa.Table.from_batches(held)
-
-
 def _joining_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In each run of documents, links between strays and others that join two parts.
 
     Each stray's set is compared with all others in one pass over the run's
     shingles.  A link between parts that are joined already is left out.
     """
-    for table in _runs(batches):
+    for table in sorted_runs(batches):
         rows = table.combine_chunks().to_batches()[0]
         ids, strays = rows["doc_id"].to_pylist(), np.flatnonzero(rows["stray"].to_numpy(zero_copy_only=False))
         parts = rows["part"].to_numpy().copy()
