@@ -16,16 +16,17 @@ from cardledger.llm.common import read_table, store
 CELLS = 1 << 16
 #: Bits of a word's hash that stand below its rarity in one number.
 WORD_BITS = 50
+#: Words that the prefixes of similar lines must share.  Each one beyond the first makes prefixes a word longer and chance pairs rare.
+SHARED_WORDS = 2
 
 
 def split_lines(text: Column) -> Column:
     return F.split(text, "\n", -1)
 
 
-def words_of(line: Column) -> Column:
-    """Hashes of the distinct words of a line, in lower case; null or blank lines have none."""
-    words = F.array_remove(F.split(F.lower(F.coalesce(line, F.lit(""))), r"\s+"), "")
-    return F.array_distinct(F.transform(words, lambda w: F.xxhash64(w)))
+def split_words(line: Column) -> Column:
+    """The words of a line that is not blank, in lower case."""
+    return F.split(F.lower(F.btrim(line, F.lit(" \t\r\n\x0b\x0c"))), r"\s+")
 
 
 def cell_table(counts: DataFrame) -> Column:
@@ -33,21 +34,28 @@ def cell_table(counts: DataFrame) -> Column:
     values = [0] * CELLS
     for row in counts.collect():
         values[row.cell] = int(row.value)
-    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<int>")
+    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<bigint>")
+
+
+def _cell(value: Column) -> Column:
+    return value.bitwiseAND(F.lit(CELLS - 1)).cast("int").alias("cell")
 
 
 def word_rarity(docs: DataFrame) -> Column:
     """How frequent the words of each cell are, on a logarithmic scale."""
-    words = docs.select(F.explode(F.split("text", r"\s+")).alias("word"))
-    counts = words.groupBy(F.pmod(F.xxhash64(F.lower("word")), F.lit(CELLS)).cast("int").alias("cell")).count()
+    words = docs.select(F.explode(split_words(F.col("text"))).alias("word"))
+    counts = words.groupBy(_cell(F.xxhash64("word"))).count()
     return cell_table(counts.select("cell", (64 * F.log2("count")).alias("value")))
 
 
-def rarest_first(words: Column, rarity: Column) -> Column:
-    """Words as numbers in one order for all lines: by rarity, then by hash."""
+def rarest_first(line: Column, rarity: Column) -> Column:
+    """The distinct words of a line as numbers in one order for all lines: by rarity, then by hash."""
     low = F.lit((1 << WORD_BITS) - 1)
-    return F.sort_array(F.transform(words, lambda w: F.shiftleft(
-        F.get(rarity, F.pmod(w, F.lit(CELLS)).cast("int")).cast("long"), WORD_BITS).bitwiseOR(w.bitwiseAND(low))))
+
+    def ranked(word: Column) -> Column:
+        return F.shiftleft(F.get(rarity, _cell(F.xxhash64(word))), WORD_BITS).bitwiseOR(F.xxhash64(word).bitwiseAND(low))
+
+    return F.sort_array(F.array_distinct(F.transform(split_words(line), ranked)))
 
 
 def least_overlap(n: Column, m: Column) -> Column:
@@ -59,9 +67,9 @@ def candidate_pairs(sets: DataFrame) -> DataFrame:
     """Pairs of word sets that may be alike: ``a, b``, each with the larger or later set second.
 
     ``sets`` has ``line_set``, its size ``n``, and the ``prefix`` of its rarest
-    words.  Sets that are alike share a word of their prefixes.  At the first
-    one they share, their sizes and the places of that word still allow
-    enough others.
+    words.  Sets that are alike share at least ``SHARED_WORDS`` words of their
+    prefixes.  At the first of these, their sizes and the places of that word
+    still allow enough others.
     """
     words = sets.select("line_set", "n", F.posexplode("prefix").alias("at", "word")).select("word", "line_set", F.shiftleft("n", 8).bitwiseOR(F.least("at", F.lit(255))).alias("place"))
 
@@ -70,8 +78,8 @@ def candidate_pairs(sets: DataFrame) -> DataFrame:
 
     n, m = F.shiftright("place_a", 8), F.shiftright("place_b", 8)
     rest = F.least(n - F.col("place_a").bitwiseAND(255), m - F.col("place_b").bitwiseAND(255))
-    fits = ((n < m) | ((n == m) & (F.col("a") < F.col("b")))) & (4 * n >= 3 * m) & (rest >= least_overlap(n, m))
-    return side("a").join(side("b"), "word").filter(fits).select("a", "b").distinct()
+    met = side("a").join(side("b"), "word").filter(((n < m) | ((n == m) & (F.col("a") < F.col("b")))) & (4 * n >= 3 * m))
+    return met.groupBy("a", "b").agg(F.count("*").alias("shared"), F.max(rest >= least_overlap(n, m)).alias("fits")).filter(f"shared >= {SHARED_WORDS} and fits").select("a", "b")
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -83,11 +91,12 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """
     docs = docs.filter("text is not null")
     rarity = word_rarity(docs)
-    lines = docs.select("doc_id", F.posexplode(split_lines(F.col("text"))).alias("line", "words"))
-    ranked = lines.select("doc_id", "line", rarest_first(words_of(F.col("words")), rarity).alias("words"))
+    lines = docs.select("doc_id", F.posexplode(split_lines(F.col("text"))).alias("line", "words")).filter(F.col("words").rlike(r"\S"))
+    ranked = lines.select("doc_id", "line", rarest_first(F.col("words"), rarity).alias("words"))
     n = F.size("words")
-    prefix = F.when(n > 2, F.transform(F.slice("words", F.lit(1), n - F.ceil(n * 3 / F.lit(4)).cast("int") + 1), lambda w: w.bitwiseAND(F.lit((1 << 31) - 1)).cast("int")))
-    lines = store(ranked.filter(n > 0).select("doc_id", "line", F.xxhash64("words").alias("line_set"), n.alias("n"), prefix.alias("prefix")), "lines")
+    rare = F.slice("words", F.lit(1), n - F.ceil(n * 3 / F.lit(4)).cast("int") + SHARED_WORDS)
+    prefix = F.when(n > 2, F.transform(rare, lambda w: w.bitwiseAND(F.lit((1 << 31) - 1)).cast("int")))
+    lines = store(ranked.select("doc_id", "line", F.xxhash64("words").alias("line_set"), n.alias("n"), prefix.alias("prefix")), "lines")
     here = F.struct("doc_id", "line")
     sets = lines.groupBy("line_set", "n", "prefix").agg(F.count("*").alias("copies"))
     pairs = store(candidate_pairs(sets.filter("n > 2")), "candidate-pairs")
@@ -95,10 +104,10 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("line_set")).distinct()
     firsts = store(lines.groupBy("line_set").agg(F.min(here).alias("first")), "first-lines")
     there = store(firsts.join(wanted, "line_set").select("line_set", "first.*"), "candidate-lines")
-    cell = F.pmod(F.xxhash64("doc_id"), F.lit(CELLS)).cast("int")
-    marked = cell_table(there.select(cell.alias("cell"), F.lit(1).alias("value")).distinct())
+    cell = _cell(F.xxhash64("doc_id"))
+    marked = cell_table(there.select(cell, F.lit(1).alias("value")).distinct())
     texts = docs.select("doc_id", "text").filter(F.get(marked, cell) == 1).join(there.groupBy("doc_id").agg(F.collect_list(F.struct("line", "line_set")).alias("at")), "doc_id")
-    found = texts.select(split_lines(F.col("text")).alias("lines"), F.explode("at").alias("at")).select("at.line_set", words_of(F.get("lines", "at.line")).alias("words"))
+    found = texts.select(split_lines(F.col("text")).alias("lines"), F.explode("at").alias("at")).select("at.line_set", F.array_distinct(split_words(F.get("lines", "at.line"))).alias("words"))
     words = store(found, "candidate-words")
     for name in ("a", "b"):
         pairs = pairs.join(words.select(F.col("line_set").alias(name), F.col("words").alias(f"words_{name}")), name)
