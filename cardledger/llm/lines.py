@@ -1,7 +1,7 @@
 """Remove lines that repeat, exactly or nearly, an earlier line of the corpus.
 
-Two lines match when the sets of their words have a Jaccard similarity of at
-least three quarters.  Matches are found by an exact set-similarity join.  All
+Two lines match when their sets of five-word shingles have a Jaccard
+similarity of at least three quarters.  A shorter line is one shingle.  Matches are found by an exact set-similarity join.  All
 steps are DataFrame operations, so no Python runs in the tasks.
 """
 
@@ -11,13 +11,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardledger.llm.common import read_table, store
+from cardledger.llm.fingerprints import SHINGLE_WORDS
 
 #: Word counts and sets of documents are summed up in so many cells, whatever the corpus's size.
 CELLS = 1 << 16
-#: Bits of a word's hash that stand below its rarity in one number.
-WORD_BITS = 50
-#: Words that the prefixes of similar lines must share.  Each one beyond the first makes prefixes a word longer and chance pairs rare.
-SHARED_WORDS = 2
+#: Bits of a shingle's hash that stand below its rarity in one number.
+HASH_BITS = 50
 
 
 def split_lines(text: Column) -> Column:
@@ -49,37 +48,39 @@ def word_rarity(docs: DataFrame) -> Column:
 
 
 def rarest_first(line: Column, rarity: Column) -> Column:
-    """The distinct words of a line as numbers in one order for all lines: by rarity, then by hash."""
-    low = F.lit((1 << WORD_BITS) - 1)
+    """The distinct shingles of a line as numbers in one order for all lines.
 
-    def ranked(word: Column) -> Column:
-        return F.shiftleft(F.get(rarity, _cell(F.xxhash64(word))), WORD_BITS).bitwiseOR(F.xxhash64(word).bitwiseAND(low))
-
-    return F.sort_array(F.array_distinct(F.transform(split_words(line), ranked)))
+    Shingles run by the rarity of the word they begin with, then by hash.
+    """
+    def ranked(word: Column, run: Column) -> Column:
+        return F.shiftleft(F.get(rarity, _cell(word)), HASH_BITS).bitwiseOR(run.bitwiseAND(F.lit((1 << HASH_BITS) - 1)))
 
+    def runs(words: Column) -> Column:
+        each = F.transform(F.sequence(F.lit(0), F.size(words) - SHINGLE_WORDS), lambda i: ranked(F.get(words, i), F.xxhash64(*[F.get(words, i + j if j else i) for j in range(SHINGLE_WORDS)])))
+        return F.when(F.size(words) >= SHINGLE_WORDS, each).otherwise(F.array(ranked(words[0], F.xxhash64(words))))
 
-def least_overlap(n: Column, m: Column) -> Column:
-    """Words that sets of ``n`` and ``m`` must share to be alike enough."""
-    return F.ceil((n + m) * 3 / F.lit(7.0))
+    hashes = F.transform(split_words(line), lambda w: F.xxhash64(w))
+    return F.sort_array(F.array_distinct(F.transform(F.array(hashes), runs)[0]))
 
 
 def candidate_pairs(sets: DataFrame) -> DataFrame:
-    """Pairs of word sets that may be alike: ``a, b``, each with the larger or later set second.
+    """Pairs of lines that may be alike: ``a, b``, with the larger set, or else the greater id, second.
 
-    ``sets`` has ``line_set``, its size ``n``, and the ``prefix`` of its rarest
-    words.  Sets that are alike share at least ``SHARED_WORDS`` words of their
-    prefixes.  At the first of these, their sizes and the places of that word
+    ``sets`` has an ``id``, the size ``n`` of each set, and the ``prefix`` of
+    its rarest shingles.  Sets that are alike share one of their prefixes'
+    shingles, and at the first that they share, their sizes and its places
     still allow enough others.
     """
-    words = sets.select("line_set", "n", F.posexplode("prefix").alias("at", "word")).select("word", "line_set", F.shiftleft("n", 8).bitwiseOR(F.least("at", F.lit(255))).alias("place"))
+    rows = sets.select("id", "n", F.posexplode("prefix").alias("at", "shingle")).select("shingle", "id", F.shiftleft(F.col("n").cast("long"), 32).bitwiseOR(F.col("at").cast("long")).alias("place"))
 
     def side(name: str) -> DataFrame:
-        return words.select("word", F.col("line_set").alias(name), F.col("place").alias(f"place_{name}"))
+        return rows.select("shingle", F.col("id").alias(name), F.col("place").alias(f"place_{name}"))
 
-    n, m = F.shiftright("place_a", 8), F.shiftright("place_b", 8)
-    rest = F.least(n - F.col("place_a").bitwiseAND(255), m - F.col("place_b").bitwiseAND(255))
-    met = side("a").join(side("b"), "word").filter(((n < m) | ((n == m) & (F.col("a") < F.col("b")))) & (4 * n >= 3 * m))
-    return met.groupBy("a", "b").agg(F.count("*").alias("shared"), F.max(rest >= least_overlap(n, m)).alias("fits")).filter(f"shared >= {SHARED_WORDS} and fits").select("a", "b")
+    n, m = F.shiftright("place_a", 32), F.shiftright("place_b", 32)
+    low = F.lit((1 << 32) - 1)
+    rest = F.least(n - F.col("place_a").bitwiseAND(low), m - F.col("place_b").bitwiseAND(low))
+    fits = ((n < m) | ((n == m) & (F.col("a") < F.col("b")))) & (4 * n >= 3 * m) & (7 * rest >= 3 * (n + m))
+    return side("a").join(side("b"), "shingle").filter(fits).select("a", "b").distinct()
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -92,27 +93,27 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     docs = docs.filter("text is not null")
     rarity = word_rarity(docs)
     lines = docs.select("doc_id", F.posexplode(split_lines(F.col("text"))).alias("line", "words")).filter(F.col("words").rlike(r"\S"))
-    ranked = lines.select("doc_id", "line", rarest_first(F.col("words"), rarity).alias("words"))
-    n = F.size("words")
-    rare = F.slice("words", F.lit(1), n - F.ceil(n * 3 / F.lit(4)).cast("int") + SHARED_WORDS)
+    ranked = lines.select("doc_id", "line", rarest_first(F.col("words"), rarity).alias("shingles"))
+    n = F.size("shingles")
+    rare = F.slice("shingles", F.lit(1), n - F.ceil(n * 3 / F.lit(4)).cast("int") + 1)
     prefix = F.when(n > 2, F.transform(rare, lambda w: w.bitwiseAND(F.lit((1 << 31) - 1)).cast("int")))
-    lines = store(ranked.select("doc_id", "line", F.xxhash64("words").alias("line_set"), n.alias("n"), prefix.alias("prefix")), "lines")
+    lines = store(ranked.select("doc_id", "line", F.xxhash64("shingles").alias("line_set"), n.alias("n"), prefix.alias("prefix")), "lines")
     here = F.struct("doc_id", "line")
-    sets = lines.groupBy("line_set", "n", "prefix").agg(F.count("*").alias("copies"))
-    pairs = store(candidate_pairs(sets.filter("n > 2")), "candidate-pairs")
+    firsts = store(lines.groupBy("line_set").agg(F.min(here).alias("first")), "first-lines")
+    sets = lines.filter("n > 2").groupBy("line_set", "n", "prefix").agg(F.count("*").alias("copies")).withColumnRenamed("line_set", "id")
+    pairs = store(candidate_pairs(sets), "candidate-pairs")
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("line_set")).distinct()
-    firsts = store(lines.groupBy("line_set").agg(F.min(here).alias("first")), "first-lines")
     there = store(firsts.join(wanted, "line_set").select("line_set", "first.*"), "candidate-lines")
-    cell = _cell(F.xxhash64("doc_id"))
-    marked = cell_table(there.select(cell, F.lit(1).alias("value")).distinct())
-    texts = docs.select("doc_id", "text").filter(F.get(marked, cell) == 1).join(there.groupBy("doc_id").agg(F.collect_list(F.struct("line", "line_set")).alias("at")), "doc_id")
-    found = texts.select(split_lines(F.col("text")).alias("lines"), F.explode("at").alias("at")).select("at.line_set", F.array_distinct(split_words(F.get("lines", "at.line"))).alias("words"))
-    words = store(found, "candidate-words")
+    marked = cell_table(there.select(_cell(F.xxhash64("doc_id")), F.lit(1).alias("value")).distinct())
+    at = there.groupBy("doc_id").agg(F.collect_list(F.struct("line", "line_set")).alias("at"))
+    texts = docs.select("doc_id", "text").filter(F.get(marked, _cell(F.xxhash64("doc_id"))) == 1).join(at, "doc_id")
+    found = texts.select(split_lines(F.col("text")).alias("lines"), F.explode("at").alias("at"))
+    sets = store(found.select("at.line_set", rarest_first(F.get("lines", "at.line"), rarity).alias("set")), "candidate-sets")
     for name in ("a", "b"):
-        pairs = pairs.join(words.select(F.col("line_set").alias(name), F.col("words").alias(f"words_{name}")), name)
-    shared = F.size(F.array_intersect("words_a", "words_b"))
-    alike = store(pairs.filter(4 * shared >= 3 * (F.size("words_a") + F.size("words_b") - shared)).select("a", "b"), "alike-lines")
+        pairs = pairs.join(sets.select(F.col("line_set").alias(name), F.col("set").alias(f"set_{name}")), name)
+    shared = F.size(F.array_intersect("set_a", "set_b"))
+    alike = store(pairs.filter(4 * shared >= 3 * (F.size("set_a") + F.size("set_b") - shared)).select("a", "b"), "alike-lines")
 
     both = alike.union(alike.select("b", "a"))
     others = both.join(firsts.withColumnRenamed("line_set", "b"), "b").groupBy(F.col("a").alias("line_set")).agg(F.min("first").alias("other"))
