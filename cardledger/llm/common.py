@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from cardledger.session import work_dir
 
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def share_package(spark: SparkSession) -> None:
     """Let Python workers on this machine import this package from where the driver did.
 
@@ -35,10 +38,16 @@ def store(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` to the shared work folder and read it back.
 
     This cuts the lineage: later steps read the files, whichever executors are
-    lost, and each reads only the columns it needs.
+    lost, and each reads only the columns it needs.  The shuffle files of the
+    written plan are of no more use, so Spark is told to delete them at once.
     """
-    path = work_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
+    path, conf = work_dir(df.sparkSession, purpose), df.sparkSession.conf
+    before = conf.get(SHUFFLE_CLEANUP, "false")
+    conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(SHUFFLE_CLEANUP, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -88,7 +88,9 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
     Earlier means a smaller ``doc_id``, or a smaller place in the same
     document.  Every line is judged on the input, whether or not the earlier
-    one stays.  Blank lines never match.
+    one stays.  Blank lines never match.  A line that may match several is
+    tried against the earliest first, and only if that fails against the rest,
+    so a large group of similar lines does not form all its pairs of sets.
     """
     docs = docs.filter("text is not null")
     rarity = word_rarity(docs)
@@ -108,17 +110,26 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     marked = cell_table(there.select(_cell(F.xxhash64("doc_id")), F.lit(1).alias("value")).distinct())
     at = there.groupBy("doc_id").agg(F.collect_list(F.struct("line", "line_set")).alias("at"))
     texts = docs.select("doc_id", "text").filter(F.get(marked, _cell(F.xxhash64("doc_id"))) == 1).join(at, "doc_id")
-    found = texts.select(split_lines(F.col("text")).alias("lines"), F.explode("at").alias("at"))
-    sets = store(found.select("at.line_set", rarest_first(F.get("lines", "at.line"), rarity).alias("set")), "candidate-sets")
+    split = texts.select(split_lines(F.col("text")).alias("lines"), "at")
+    found = split.select(F.explode(F.transform("at", lambda a: F.struct(a["line_set"].alias("line_set"), F.get("lines", a["line"]).alias("words")))).alias("at"))
+    sets = store(found.select("at.line_set", rarest_first(F.col("at.words"), rarity).alias("set")), "candidate-sets")
+
+    def alike(tried: DataFrame) -> DataFrame:
+        """The later sets of those pairs that are alike."""
+        for name in ("earlier", "later"):
+            tried = tried.join(sets.select(F.col("line_set").alias(name), F.col("set").alias(f"set_{name}")), name)
+        shared = F.size(F.array_intersect("set_earlier", "set_later"))
+        return store(tried.filter(4 * shared >= 3 * (F.size("set_earlier") + F.size("set_later") - shared)).select("later").distinct(), "alike-lines")
+
     for name in ("a", "b"):
-        pairs = pairs.join(sets.select(F.col("line_set").alias(name), F.col("set").alias(f"set_{name}")), name)
-    shared = F.size(F.array_intersect("set_a", "set_b"))
-    alike = store(pairs.filter(4 * shared >= 3 * (F.size("set_a") + F.size("set_b") - shared)).select("a", "b"), "alike-lines")
-
-    both = alike.union(alike.select("b", "a"))
-    others = both.join(firsts.withColumnRenamed("line_set", "b"), "b").groupBy(F.col("a").alias("line_set")).agg(F.min("first").alias("other"))
-    bounds = firsts.join(others, "line_set", "left").select("line_set", F.least("first", F.coalesce("other", "first")).alias("first"))
-    return lines.select("doc_id", "line", "line_set").join(bounds, "line_set").filter(here > F.col("first")).select("doc_id", "line")
+        pairs = pairs.join(there.select(F.col("line_set").alias(name), F.struct("doc_id", "line").alias(f"first_{name}")), name)
+    sides = F.sort_array(F.array(F.struct(F.col("first_a").alias("first"), F.col("a").alias("id")), F.struct(F.col("first_b").alias("first"), F.col("b").alias("id"))))
+    ordered = store(pairs.select(sides[0].alias("before"), sides[1]["id"].alias("later")), "ordered-pairs")
+    settled = alike(ordered.groupBy("later").agg(F.min("before").alias("before")).select("before.id", "later").withColumnRenamed("id", "earlier"))
+    others = ordered.join(settled, "later", "left_anti").select(F.col("before.id").alias("earlier"), "later")
+    repeats = settled.union(alike(others)).select(F.col("later").alias("line_set"), F.lit(True).alias("repeats"))
+    judged = lines.select("doc_id", "line", "line_set").join(firsts.join(repeats, "line_set", "left"), "line_set")
+    return judged.filter((here != F.col("first")) | F.col("repeats").isNotNull()).select("doc_id", "line")
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
