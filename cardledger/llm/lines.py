@@ -132,23 +132,21 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     return judged.filter((here != F.col("first")) | F.col("repeats").isNotNull()).select("doc_id", "line")
 
 
-def remove_repeated_lines(docs: DataFrame) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, counted: bool = False) -> DataFrame:
     """``docs`` with lines that match earlier ones taken out of ``text``.
 
-    Adds ``n_lines`` and ``n_removed``.  Null texts stay null, and a document
-    may end up empty but is never dropped.  Rows that repeat a ``doc_id`` lose
-    the lines that any of them loses.
+    Null texts stay null, and a document may end up empty but is never
+    dropped.  Rows that repeat a ``doc_id`` lose the lines that any of them
+    loses.  ``counted`` adds ``n_lines`` and ``n_removed``.
     """
     gone = repeated_lines(docs).groupBy("doc_id").agg(F.collect_set("line").alias("_gone"))
-    lines = split_lines(F.col("text"))
-    joined = docs.join(gone.hint("merge"), "doc_id", "left")
+    lines, texts = split_lines(F.col("text")), docs.join(gone.hint("merge"), "doc_id", "left")
     kept = F.array_join(F.filter(lines, lambda line, i: ~F.array_contains("_gone", i)), "\n")
-    return joined.withColumns({
-        "n_lines": F.when(F.col("text").isNotNull(), F.size(lines)).otherwise(0), "n_removed": F.when(F.col("_gone").isNull(), 0).otherwise(F.size("_gone")),
-        "text": F.when(F.col("_gone").isNull(), F.col("text")).otherwise(kept)}).drop("_gone")
+    text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(kept).alias("text")
+    counts = [F.coalesce(F.size(lines), F.lit(0)).alias("n_lines"), F.coalesce(F.size("_gone"), F.lit(0)).alias("n_removed")]
+    return texts.select(*[text if c == "text" else F.col(c) for c in docs.columns], *(counts if counted else []))
 
 
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document of the table without the lines that repeat earlier ones."""
-    docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    return remove_repeated_lines(docs).select("doc_id", "n_lines", "n_removed", "text")
+    return remove_repeated_lines(read_table(spark, folder, "documents").select("doc_id", "text"), counted=True)

@@ -194,13 +194,13 @@ def mix(docs: DataFrame, labelled: DataFrame, weights: dict[str, float] | None =
     return rated.withColumn("copies", F.floor(F.col("rate") + dice).cast("int"))
 
 
-def labelled_domains(spark: SparkSession, folder: str) -> DataFrame:
+def labelled_domains(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Texts of the labelled documents with their domain: toxic, good or poor."""
     domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 1, "good").when(F.col("quality") == 0, "poor")
-    labels = read_table(spark, folder, "labels").select("doc_id", domain.alias("domain"))
-    return read_table(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id").select("text", "domain")
+    return docs.select("doc_id", "text").join(labels.select("doc_id", domain.alias("domain")), "doc_id").select("text", "domain")
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Rate and number of copies of every document of the table in the mixed corpus."""
-    return mix(read_table(spark, folder, "documents"), labelled_domains(spark, folder))
+    docs = read_table(spark, folder, "documents")
+    return mix(docs, labelled_domains(docs, read_table(spark, folder, "labels")))
