@@ -24,8 +24,8 @@ LEAST_BYTES = 50
 #: Length of the hashed pieces: longer ones are shared less by chance, shorter ones give fewer anchors.
 PIECE_BYTES = 24
 #: Text whose strings are compared by one task, on average.
-BYTES_PER_TASK = 16 << 20
-CHUNK = 2 << 20
+BYTES_PER_TASK = 8 << 20
+CHUNK = 1 << 20
 _PLACE_BITS = np.uint64(28)
 
 
