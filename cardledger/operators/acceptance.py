@@ -25,16 +25,11 @@ from pyspark.sql import functions as F
 from cardledger.functions import names as N
 from cardledger.functions.columns import clean, signed_amount
 from cardledger.schemas import MONEY, RECORD_KINDS
-from cardledger.session import materialize, reuse
+from cardledger.session import materialize
 from cardledger.sources.catalogs import catalog_names
 
 KIND_RANK = {kind: rank for rank, kind in enumerate(RECORD_KINDS)}
 
-# Upper bound on fixed-point rounds.  Each round settles at least one more
-# link of the longest dependency chain, so reaching it means the feed holds a
-# chain longer than any plausible one; the job then fails instead of guessing.
-MAX_ROUNDS = 64
-
 
 def _same_keys(a: DataFrame, b: DataFrame, keys: list[str]) -> bool:
     """True when both frames hold the same key tuples (one job)."""
@@ -117,10 +112,10 @@ def _static_additionals(additional_events: DataFrame, holders: DataFrame) -> Dat
 
 
 def _winning_codes(claims: DataFrame) -> DataFrame:
-    """``(account_code, seq)`` of the first claim per code."""
+    """``(account_code, rank, seq)`` of the first claim per code."""
     return (claims.groupBy("account_code")
             .agg(F.min(F.struct("op_date", "rank", "seq")).alias("_w"))
-            .select("account_code", F.col("_w.seq").alias("seq")))
+            .select("account_code", F.col("_w.rank").alias("rank"), F.col("_w.seq").alias("seq")))
 
 
 def settle_accounts(masters: DataFrame, additionals: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -148,25 +143,27 @@ def settle_accounts(masters: DataFrame, additionals: DataFrame) -> tuple[DataFra
         return _winning_codes(claims)
 
     def accepted_masters(a_valid: DataFrame) -> DataFrame:
-        return m_claims.join(winners(a_valid), ["account_code", "seq"], "left_semi")
+        return m_claims.join(winners(a_valid), ["account_code", "rank", "seq"], "left_semi")
 
     a_valid = materialize(valid_additionals(
-        m_claims.join(_winning_codes(m_claims), ["account_code", "seq"], "left_semi")))
-    for _ in range(MAX_ROUNDS):
+        m_claims.join(_winning_codes(m_claims), ["account_code", "rank", "seq"], "left_semi")))
+    while True:  # each round settles at least the next claim in time
         a_next = materialize(valid_additionals(accepted_masters(a_valid)))
         if _same_keys(a_valid, a_next, ["seq"]):
             break
         a_valid = a_next
-    else:
-        raise RuntimeError("account acceptance did not settle")
 
-    won = winners(a_valid).select("seq").withColumn("_won", F.lit(True))
+    won = materialize(winners(a_valid))
+
+    def won_by(kind: str) -> DataFrame:
+        return won.filter(F.col("rank") == KIND_RANK[kind]).select("seq", F.lit(True).alias("_won"))
+
     valid = a_valid.select("seq").withColumn("_valid", F.lit(True))
-    m_out = (masters.join(won, "seq", "left")
+    m_out = (masters.join(won_by("master"), "seq", "left")
              .withColumn("reason", F.coalesce(
                  F.col("_static"), F.when(F.col("_won").isNull(), F.lit(N.DUPLICATE_KEY))))
              .drop("_static", "_won"))
-    a_out = (additionals.join(won, "seq", "left").join(valid, "seq", "left")
+    a_out = (additionals.join(won_by("additional"), "seq", "left").join(valid, "seq", "left")
              .withColumn("reason", F.coalesce(
                  F.col("_static"),
                  F.when(F.col("_valid").isNull(), F.lit(N.UNKNOWN_ACCOUNT)),
@@ -217,61 +214,75 @@ CARD_COLUMNS = ["card_code", "account_code", "master_code", "expiry_month", "exp
                 "issued_on", "issued_seq", "replaces"]
 
 
+def _chain_ends(links: DataFrame) -> DataFrame:
+    """The last claim that each ``claim`` reaches by following ``up``: ``claim, end``.
+
+    Each round replaces a pointer by its target's pointer, so a chain of n
+    claims settles in about log2(n) rounds.
+    """
+    links = materialize(links.select("claim", "up"))
+    while True:
+        step = links.select(F.col("claim").alias("up"), F.col("up").alias("_next"))
+        moved = links.join(step, "up", "left")
+        if moved.filter(F.col("_next").isNotNull()).limit(1).count() == 0:
+            return links.select("claim", F.coalesce("up", "claim").alias("end"))
+        links = materialize(moved.select("claim", F.coalesce("_next", "up").alias("up")))
+
+
 def settle_cards(cards: DataFrame, movements: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Resolve card-code claims between card records and reissue movements.
 
     A reissue is valid when its card was issued strictly before it; its new
     card takes the used card's account and expires in the month of the
-    reissue one year later.  Returns the issued cards (with ``claim_seq``, the
-    seq of the record that created each card) and the valid reissues.
+    reissue one year later.  The first valid claim of a code wins.  Returns
+    the issued cards (with ``claim_seq``, the seq of the record that created
+    each card) and the valid reissues.
+
+    A claim hangs on the first claim of the card it uses.  Claims that lead,
+    over codes nobody else claims, to a card that was never issued in time
+    are dropped, until none is left; only contested codes need a further pass.
     """
-    issued = (cards.filter(F.col("_static").isNull())
-              .select("card_code", "account_code", "master_code", "expiry_month",
-                      "expiry_year", F.col("op_date").alias("issued_on"),
-                      F.lit(-1).cast("bigint").alias("issued_seq"),
-                      F.lit(None).cast("string").alias("replaces"),
-                      F.lit(KIND_RANK["card"]).alias("rank"),
-                      F.col("seq").alias("claim_seq")))
-    reissues = movements.filter(F.col("_static").isNull() & F.col("new_card_code").isNotNull()) \
-        .select("seq", "op_date", "card_code", "new_card_code", "movement_type")
-    reissues = reuse(reissues)
-
-    def issue(valid: DataFrame) -> DataFrame:
-        replacement = valid.select(
-            F.col("new_card_code").alias("card_code"), "account_code", "master_code",
-            F.month("op_date").alias("expiry_month"),
-            (F.year("op_date") + 1).alias("expiry_year"),
-            F.col("op_date").alias("issued_on"), F.col("seq").alias("issued_seq"),
-            F.col("card_code").alias("replaces"), F.lit(KIND_RANK["movement"]).alias("rank"),
-            F.col("seq").alias("claim_seq"))
-        first = Window.partitionBy("card_code").orderBy("issued_on", "rank", "claim_seq")
-        return (issued.unionByName(replacement)
-                .withColumn("_n", F.row_number().over(first))
-                .filter(F.col("_n") == 1).drop("_n", "rank"))
-
-    def validate(card_table: DataFrame) -> DataFrame:
-        known = card_table.select("card_code", "account_code", "master_code",
-                                  F.col("issued_on").alias("_on"),
-                                  F.col("issued_seq").alias("_on_seq"))
-        return (reissues.join(known, "card_code")
-                .filter(_earlier(F.col("_on"), F.col("_on_seq"), F.col("op_date"), F.col("seq")))
-                .drop("_on", "_on_seq"))
-
-    none = reissues.filter(F.lit(False)).select(
-        "seq", "op_date", "card_code", "new_card_code", "movement_type",
-        F.lit(None).cast("bigint").alias("account_code"),
-        F.lit(None).cast("bigint").alias("master_code"))
-    # First guess: reissues of cards issued by card records.  Chains of
-    # replacements and contested codes take one more round per link.
-    valid = materialize(validate(issue(none)))
-    for _ in range(MAX_ROUNDS):
-        nxt = materialize(validate(issue(valid)))
-        if _same_keys(valid, nxt, ["seq", "account_code"]):
+    fields = ["card_code", "account_code", "master_code", "expiry_month", "expiry_year"]
+    issued = cards.filter(F.col("_static").isNull()).select(
+        *fields, F.col("op_date").alias("issued_on"), F.lit(-1).cast("bigint").alias("issued_seq"),
+        F.lit(None).cast("string").alias("replaces"), F.lit(KIND_RANK["card"]).alias("rank"),
+        F.col("seq").alias("claim_seq"), F.lit(None).cast("string").alias("movement_type"))
+    replacements = movements.filter(F.col("_static").isNull() & F.col("new_card_code").isNotNull()).select(
+        F.col("new_card_code").alias("card_code"), F.lit(None).cast("bigint").alias("account_code"),
+        F.lit(None).cast("bigint").alias("master_code"), F.month("op_date").alias("expiry_month"),
+        (F.year("op_date") + 1).alias("expiry_year"), F.col("op_date").alias("issued_on"),
+        F.col("seq").alias("issued_seq"), F.col("card_code").alias("replaces"),
+        F.lit(KIND_RANK["movement"]).alias("rank"), F.col("seq").alias("claim_seq"), "movement_type")
+    claims = materialize(issued.unionByName(replacements)
+                         .withColumn("claim", F.concat_ws(":", "rank", "claim_seq")))
+    while True:
+        first = claims.groupBy("card_code").agg(
+            F.min(F.struct("issued_on", "rank", "claim_seq", "issued_seq", "claim")).alias("_f"),
+            (F.count("*") > 1).alias("_contested"))
+        linked = materialize(claims.select("claim", "issued_on", "issued_seq", F.col("replaces").alias("card_code"))
+                             .join(first, "card_code", "left")
+                             .select("claim", F.col("card_code").isNull().alias("is_root"), "_contested",
+                                     F.when(_earlier(F.col("_f.issued_on"), F.col("_f.issued_seq"),
+                                                     F.col("issued_on"), F.col("issued_seq")),
+                                            F.col("_f.claim")).alias("parent")))
+        lost = linked.filter(~F.col("is_root") & F.col("parent").isNull()).select(F.col("claim").alias("end"))
+        if lost.limit(1).count() == 0:
             break
-        valid = nxt
-    else:
-        raise RuntimeError("card acceptance did not settle")
-    return materialize(issue(valid)), valid
+        sure = _chain_ends(linked.withColumn("up", F.when(~F.col("_contested"), F.col("parent"))))
+        claims = materialize(claims.join(sure.join(lost, "end", "left_semi"), "claim", "left_anti"))
+
+    roots = claims.filter(F.col("replaces").isNull()).select(
+        F.col("claim").alias("end"), F.col("account_code").alias("_account"), F.col("master_code").alias("_master"))
+    owned = _chain_ends(linked.withColumn("up", F.col("parent"))).join(roots, "end").drop("end")
+    placed = materialize(claims.join(owned, "claim").withColumns(
+        {"account_code": F.col("_account"), "master_code": F.col("_master")}))
+    order = Window.partitionBy("card_code").orderBy("issued_on", "rank", "claim_seq")
+    table = placed.withColumn("_n", F.row_number().over(order)).filter(F.col("_n") == 1).select(
+        *fields, "issued_on", "issued_seq", "replaces", "claim_seq")
+    valid = placed.filter(F.col("replaces").isNotNull()).select(
+        F.col("claim_seq").alias("seq"), F.col("issued_on").alias("op_date"), F.col("replaces").alias("card_code"),
+        F.col("card_code").alias("new_card_code"), "movement_type", "account_code", "master_code")
+    return materialize(table), valid
 
 
 def invalidations(accepted_reissues: DataFrame) -> DataFrame:
@@ -299,7 +310,7 @@ def decide(holder_events: DataFrame, master_events: DataFrame, additional_events
            card_events: DataFrame, movement_events: DataFrame, catalog: DataFrame,
            movement_types: DataFrame, type_terms: DataFrame) -> Decisions:
     """Apply every acceptance test to distinct feed records."""
-    holders = reuse(decide_holders(holder_events, catalog))
+    holders = materialize(decide_holders(holder_events, catalog))
     accepted_holders = holders.filter(F.col("reason").isNull()).select(
         "document_value", F.col("op_date").alias("created_on"))
 
@@ -318,13 +329,15 @@ def decide(holder_events: DataFrame, master_events: DataFrame, additional_events
     movements = _static_movements(movement_events, movement_types)
     card_table, valid_reissues = settle_cards(cards, movements)
 
-    won_cards = card_table.select(F.col("claim_seq").alias("seq")).withColumn("_won", F.lit(True))
+    won = card_table.select(F.col("claim_seq").alias("seq"), "replaces", F.lit(True).alias("_won"))
+    won_cards = won.filter(F.col("replaces").isNull()).drop("replaces")
+    won_replacements = won.filter(F.col("replaces").isNotNull()).drop("replaces")
     cards = (cards.join(won_cards, "seq", "left")
              .withColumn("reason", F.coalesce(
                  F.col("_static"), F.when(F.col("_won").isNull(), F.lit(N.DUPLICATE_KEY))))
              .drop("_static", "_won"))
 
-    won_reissues = (valid_reissues.join(won_cards, "seq", "left_semi")
+    won_reissues = (valid_reissues.join(won_replacements, "seq", "left_semi")
                     .select("seq", F.lit(True).alias("_won")))
     accepted_reissues = valid_reissues.join(won_reissues, "seq", "left_semi")
     card_table = (card_table.join(invalidations(accepted_reissues), "card_code", "left")

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings the ledger relies on.  AQE re-plans joins from runtime sizes (a
@@ -37,6 +37,9 @@ JOB_CONF = {
 }
 
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def apply_job_conf(spark: SparkSession) -> SparkSession:
     """Set the SQL settings the jobs rely on in ``spark``'s session."""
     for key, value in JOB_CONF.items():
@@ -58,14 +61,16 @@ def build_session(app_name: str = "cardledger", master: str | None = None,
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
-    A session without one (a local run) gets a new temporary folder, so that
-    lineage is always cut by a reliable checkpoint.
+    A local session without one gets a new temporary folder.  A cluster must
+    name a folder that all its machines share.
     """
     found = spark.sparkContext.getCheckpointDir()
     if found:
         return found
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+            raise ValueError("spark.checkpoint.dir must name a folder that the whole cluster shares")
         configured = tempfile.mkdtemp(prefix="cardledger-checkpoints-")
     spark.sparkContext.setCheckpointDir(configured)
     return spark.sparkContext.getCheckpointDir() or configured
@@ -80,28 +85,20 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of a frame that later steps reuse or iterate on.
+def materialize(df: DataFrame, purpose: str = "stored") -> DataFrame:
+    """Write a frame that later steps reuse to the shared work folder and read it back.
 
-    The frame is checkpointed to the shared checkpoint folder, so a lost
-    executor costs a re-read rather than a replay of the whole plan.
+    This cuts the lineage: later steps read the files, whichever executors are
+    lost, and each reads only the columns it needs.  Nothing stays cached in
+    the session, so its memory and plans do not grow with the jobs it ran.
+    The written plan's shuffle files are of no more use, so Spark is told to
+    delete them at once.
     """
-    checkpoint_dir(df.sparkSession)
-    # Persist first: writing a checkpoint otherwise computes the plan twice,
-    # once for the eager count and once for the files.
-    df.persist(StorageLevel.MEMORY_AND_DISK)
+    path, conf = work_dir(df.sparkSession, purpose), df.sparkSession.conf
+    before = conf.get(SHUFFLE_CLEANUP, "false")
+    conf.set(SHUFFLE_CLEANUP, "true")
     try:
-        return df.checkpoint(eager=True)
+        df.write.parquet(path)
     finally:
-        df.unpersist()
-
-
-def reuse(df: DataFrame) -> DataFrame:
-    """Keep a small-plan frame that several later steps read, without an extra job.
-
-    The frame is persisted lazily in memory and on disk, so the first step
-    that needs it computes it once.  Meant for frames whose plan is short
-    (fixed-size catalogs, or frames built on checkpointed ones): a lost block
-    is recomputed cheaply, and the plans that embed it stay small.
-    """
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+        conf.set(SHUFFLE_CLEANUP, before)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
