@@ -11,10 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardledger.session import work_dir
-
-
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+from cardledger.session import materialize as store
 
 
 def share_package(spark: SparkSession) -> None:
@@ -34,23 +31,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def store(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` to the shared work folder and read it back.
-
-    This cuts the lineage: later steps read the files, whichever executors are
-    lost, and each reads only the columns it needs.  The shuffle files of the
-    written plan are of no more use, so Spark is told to delete them at once.
-    """
-    path, conf = work_dir(df.sparkSession, purpose), df.sparkSession.conf
-    before = conf.get(SHUFFLE_CLEANUP, "false")
-    conf.set(SHUFFLE_CLEANUP, "true")
-    try:
-        df.write.parquet(path)
-    finally:
-        conf.set(SHUFFLE_CLEANUP, before)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def sorted_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     """The rows of each value of the first column, which must come sorted by it."""
     held: list[pa.RecordBatch] = []
