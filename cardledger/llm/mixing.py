@@ -122,6 +122,7 @@ def learn_domains(labelled: DataFrame, domains: list[str]) -> DomainModel:
         scores = np.stack([np.bincount(text, weights[at, d], len(truth)) for d in range(len(domains))], 1) + bias
         error = (_posteriors(scores) - wanted) / len(truth)
         slope = np.stack([np.bincount(at, error[text, d], len(known)) for d in range(len(domains))], 1) + 1e-5 * weights
+        bias = bias - 2.0 * error.sum(0)
         moment, spread = 0.9 * moment + 0.1 * slope, 0.99 * spread + 0.01 * slope ** 2
         weights -= 0.1 * (moment / (1 - 0.9 ** step)) / (np.sqrt(spread / (1 - 0.99 ** step)) + 1e-8)
     order = np.flatnonzero(telling)
@@ -184,8 +185,8 @@ def mix(docs: DataFrame, labelled: DataFrame, weights: dict[str, float] | None =
     ``labelled`` has ``text, domain``.  Returns ``doc_id, n_tokens,
     membership, rate, copies``: the posterior of each domain in the order of
     ``weights``, the fitted rate, and a whole number of copies that equals it
-    on average.  Texts that are null or have no known token get the domains'
-    prior shares.  Without labelled rows all domains count as equally likely.
+    on average.  Texts that are null or have no known token get the shares
+    that such texts have among the labelled ones.  Without labelled rows all domains count as equally likely.
     """
     weights = weights or TARGET_WEIGHTS
     domains = list(weights)
