@@ -64,14 +64,31 @@ def _by_task(task: np.ndarray, columns: dict[str, np.ndarray]) -> Iterator[tuple
         yield int(task[order[a]]), {name: values[order[a:b]].tobytes() for name, values in columns.items()}
 
 
-def _batch(rows: list[dict], schema: pa.Schema) -> pa.RecordBatch:
-    return pa.RecordBatch.from_pylist(rows, schema=schema)
+def _batches(rows: list[dict], schema: pa.Schema) -> pa.Table:
+    return pa.Table.from_pylist(rows, schema=schema)
+
+
+def _texts(docs: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Ids, bytes and starts of a block's documents."""
+    docs = docs.combine_chunks()
+    text = docs["text"].combine_chunks() if docs.num_rows else pa.array([], pa.string())
+    return docs["doc_id"].to_numpy(), *utf8_column(text)
+
+
+def _joined(table: pa.Table, name: str, kind: type) -> np.ndarray:
+    """The numbers that the rows of a binary column hold, one after the other."""
+    return np.frombuffer(b"".join(x or b"" for x in table[name].to_pylist()), kind)
+
+
+def _blocks(docs: DataFrame, tasks: int) -> DataFrame:
+    """Documents with the block that they are handled in; ``tasks`` is a prime, so that no pattern in the ids piles up."""
+    return docs.withColumn("block", F.pmod("doc_id", F.lit(tasks)).cast("int"))
 
 
 def shared_anchors(docs: DataFrame, tasks: int) -> DataFrame:
-    """Hashes of the anchors that each document shares with others: ``doc_id, anchors`` in several rows."""
+    """Hashes of the anchors that documents share with others: ``block, anchors``, in several rows per block."""
     sent = pa.schema([("task", pa.int32()), ("anchors", pa.binary()), ("docs", pa.binary())])
-    back = pa.schema([("doc_id", pa.int64()), ("anchors", pa.binary())])
+    back = pa.schema([("block", pa.int32()), ("anchors", pa.binary())])
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -79,7 +96,7 @@ def shared_anchors(docs: DataFrame, tasks: int) -> DataFrame:
             for a, b in chunks(starts, CHUNK):
                 anchors, _, _, text = anchored_strings(data[starts[a]:starts[b]], starts[a:b + 1] - starts[a])
                 task = (anchors % np.uint64(tasks)).astype(np.int64)
-                yield _batch([{"task": t, **c} for t, c in _by_task(task, {"anchors": anchors, "docs": ids[a:b][text]})], sent)
+                yield from _batches([{"task": t, **c} for t, c in _by_task(task, {"anchors": anchors, "docs": ids[a:b][text]})], sent).to_batches()
 
     def meet(table: pa.Table) -> pa.Table:
         anchors = np.frombuffer(b"".join(table["anchors"].to_pylist()), np.uint64)
@@ -89,33 +106,30 @@ def shared_anchors(docs: DataFrame, tasks: int) -> DataFrame:
         begins = np.flatnonzero(np.diff(anchors, prepend=~anchors[:1]))
         several = np.minimum.reduceat(docs, begins) != np.maximum.reduceat(docs, begins)
         shared = np.repeat(several, np.diff(begins, append=len(anchors)))
-        anchors, docs = anchors[shared], docs[shared]
-        order = np.argsort(docs, kind="stable")
-        cuts = np.append(np.flatnonzero(np.diff(docs[order], prepend=-1 - docs[order][:1])), len(docs)) if len(docs) else np.zeros(1, int)
-        return pa.table([pa.array(docs[order][cuts[:-1]]), pa.array([anchors[order[a:b]].tobytes() for a, b in zip(cuts, cuts[1:], strict=False)], pa.binary())], schema=back)
+        return _batches([{"block": t, **c} for t, c in _by_task(docs[shared] % tasks, {"anchors": anchors[shared]})], back)
 
-    return docs.mapInArrow(send, "task int, anchors binary, docs binary").groupBy("task").applyInArrow(meet, "doc_id long, anchors binary")
+    return docs.mapInArrow(send, "task int, anchors binary, docs binary").groupBy("task").applyInArrow(meet, "block int, anchors binary")
 
 
-def earlier_strings(docs: DataFrame, tasks: int) -> DataFrame:
-    """Runs of strings that start in an earlier document, too: ``doc_id, runs`` in several rows.
+def earlier_strings(docs: DataFrame, anchors: DataFrame, tasks: int) -> DataFrame:
+    """Runs of strings that start in an earlier document, too: ``block, docs, at, n``, in several rows per block.
 
-    ``docs`` has the ``anchors`` to look at.  ``runs`` holds pairs of 32-bit
-    numbers: where a run's first string starts, and the number of strings.
-    Of equal runs in one batch only the earliest document's is sent on; the
+    Only strings with one of their block's shared ``anchors`` are looked at.
+    Each run has its document, the place of its first string, and the number
+    of strings.  Of equal runs in one block only the earliest document's is sent on; the
     others are known to repeat it, so a very common passage costs little.
     """
     names = ["docs", "at", "n", "text", "known_docs", "known_at", "known_n"]
     sent = pa.schema([("task", pa.int32()), *[(n, pa.binary()) for n in names]])
-    back = pa.schema([("doc_id", pa.int64()), ("runs", pa.binary())])
+    back = pa.schema([("block", pa.int32()), *[(n, pa.binary()) for n in names[:3]]])
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, (data, starts) = batch.column(0).to_numpy(), utf8_column(batch.column(1))
+    def send(docs: pa.Table, shared: pa.Table) -> pa.Table:
+        ids, data, starts = _texts(docs)
+        wanted, rows = np.unique(_joined(shared, "anchors", np.uint64)), []
+        if len(wanted):
             for a, b in chunks(starts, CHUNK):
                 part, own = data[starts[a]:starts[b]], starts[a:b + 1] - starts[a]
                 anchors, at, n, text = anchored_strings(part, own)
-                wanted = np.unique(np.frombuffer(b"".join(x for row in batch.column(2)[a:b].to_pylist() for x in row), np.uint64))
                 found = np.isin(anchors, wanted)
                 anchors, at, n, text = (x[found] for x in (anchors, at, n, text))
                 if not len(at):
@@ -132,18 +146,17 @@ def earlier_strings(docs: DataFrame, tasks: int) -> DataFrame:
                 rest = np.flatnonzero(~repeats)
                 rest = rest[np.argsort(task[rest], kind="stable")]
                 cuts = np.flatnonzero(np.diff(task[rest], prepend=-1, append=-1)) if len(rest) else []
-                rows = []
                 for x, y in zip(cuts, cuts[1:], strict=False):
                     i = rest[x:y]
                     sizes = n[i] + LEAST_BYTES - 1
                     letters = np.repeat(at[i] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
                     t = int(task[i[0]])
                     rows.append({"task": t, "docs": doc[i].tobytes(), "at": place[i].astype(np.int32).tobytes(), "n": n[i].astype(np.int32).tobytes(), "text": part[letters].tobytes(), **known.pop(t, {})})
-                yield _batch(rows + [{"task": t, **k} for t, k in known.items()], sent)
+                rows += [{"task": t, **k} for t, k in known.items()]
+        return _batches(rows, sent)
 
     def meet(table: pa.Table) -> pa.Table:
-        column = lambda name, kind: np.frombuffer(b"".join(x or b"" for x in table[name].to_pylist()), kind)
-        doc, at, n, text = column("docs", np.int64), column("at", np.int32), column("n", np.int32).astype(np.int64), column("text", np.uint8)
+        doc, at, n, text = _joined(table, "docs", np.int64), _joined(table, "at", np.int32), _joined(table, "n", np.int32).astype(np.int64), _joined(table, "text", np.uint8)
         ends = np.concatenate([[0], np.cumsum(n + LEAST_BYTES - 1)])
         hashes = [np.zeros(0, np.uint64)]
         for a, b in chunks(ends, CHUNK):
@@ -161,38 +174,35 @@ def earlier_strings(docs: DataFrame, tasks: int) -> DataFrame:
         opens = gone & (edge | ~np.concatenate([[False], gone[:-1]]))
         begins, run = np.flatnonzero(opens), np.cumsum(opens)[gone] - 1
         place = at[of[begins]] + begins - (np.cumsum(n) - n)[of[begins]]
-        docs = np.concatenate([doc[of[begins]], column("known_docs", np.int64)])
-        runs = np.stack([np.concatenate([place, column("known_at", np.int32)]), np.concatenate([np.bincount(run, minlength=len(begins)), column("known_n", np.int32)])], 1).astype(np.int32)
-        order = np.argsort(docs, kind="stable")
-        cuts = np.append(np.flatnonzero(np.diff(docs[order], prepend=-1 - docs[order][:1])), len(docs)) if len(docs) else np.zeros(1, int)
-        return pa.table([pa.array(docs[order][cuts[:-1]]), pa.array([runs[order[a:b]].tobytes() for a, b in zip(cuts, cuts[1:], strict=False)], pa.binary())], schema=back)
+        docs = np.concatenate([doc[of[begins]], _joined(table, "known_docs", np.int64)])
+        runs = {"docs": docs, "at": np.concatenate([place, _joined(table, "known_at", np.int32)]).astype(np.int32),
+                "n": np.concatenate([np.bincount(run, minlength=len(begins)), _joined(table, "known_n", np.int32)]).astype(np.int32)}
+        return _batches([{"block": t, **c} for t, c in _by_task(docs % tasks, runs)], back)
 
     ddl = "task int, " + ", ".join(f"{n} binary" for n in names)
-    return docs.mapInArrow(send, ddl).groupBy("task").applyInArrow(meet, "doc_id long, runs binary")
+    sent_on = _blocks(docs, tasks).groupBy("block").cogroup(anchors.groupBy("block")).applyInArrow(send, ddl)
+    return sent_on.groupBy("task").applyInArrow(meet, "block int, docs binary, at binary, n binary")
 
 
-def cut_out(docs: DataFrame) -> DataFrame:
-    """Take the strings named by ``runs`` out of each text: ``doc_id, n_bytes, n_removed, n_spans, kept``."""
+def cut_out(docs: DataFrame, runs: DataFrame, tasks: int) -> DataFrame:
+    """Take the strings of ``runs`` out of the texts: ``doc_id, n_bytes, n_removed, n_spans, kept``."""
     schema = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary())])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            data, starts = utf8_column(batch.column(1))
-            rows = []
-            for i, (doc, runs) in enumerate(zip(batch.column(0).to_pylist(), batch.column(2).to_pylist(), strict=True)):
-                text = data[starts[i]:starts[i + 1]]
-                if runs:
-                    at, n = np.frombuffer(b"".join(runs), np.int32).reshape(-1, 2).T.astype(np.int64)
-                    change = np.bincount(at, minlength=len(text) + 1) - np.bincount(at + n + LEAST_BYTES - 1, minlength=len(text) + 1)
-                    gone = np.cumsum(change[:-1]) > 0
-                    spans = int((gone & ~np.concatenate([[False], gone[:-1]])).sum())
-                    rows.append((doc, len(text), int(gone.sum()), spans, text[~gone].tobytes()))
-                else:
-                    rows.append((doc, len(text), 0, 0, text.tobytes()))
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), schema.types, strict=True)], schema=schema)
-
-    return docs.mapInArrow(run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    def cut(docs: pa.Table, runs: pa.Table) -> pa.Table:
+        ids, data, starts = _texts(docs)
+        doc, at, n = _joined(runs, "docs", np.int64), _joined(runs, "at", np.int32).astype(np.int64), _joined(runs, "n", np.int32)
+        order = np.argsort(doc, kind="stable")
+        doc, at, n, rows = doc[order], at[order], n[order], []
+        for i, (first, last) in enumerate(zip(np.searchsorted(doc, ids), np.searchsorted(doc, ids, "right"), strict=True)):
+            text = data[starts[i]:starts[i + 1]]
+            begin, size = at[first:last], len(text) + 1
+            change = np.bincount(begin, minlength=size) - np.bincount(begin + n[first:last] + LEAST_BYTES - 1, minlength=size)
+            gone = np.cumsum(change[:-1]) > 0
+            spans = gone & ~np.concatenate([[False], gone[:-1]])
+            rows.append({"doc_id": int(ids[i]), "n_bytes": len(text), "n_removed": int(gone.sum()), "n_spans": int(spans.sum()), "kept": text[~gone].tobytes()})
+        return _batches(rows, schema)
+
+    return _blocks(docs, tasks).groupBy("block").cogroup(runs.groupBy("block")).applyInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
@@ -204,10 +214,11 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """
     share_package(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    tasks = int((docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BYTES_PER_TASK) + 1
-    anchors = store(shared_anchors(docs, tasks), "shared-anchors").groupBy("doc_id").agg(F.collect_list("anchors").alias("anchors"))
-    runs = store(earlier_strings(docs.join(anchors.hint("merge"), "doc_id"), tasks), "earlier-strings")
-    return cut_out(docs.join(runs.groupBy("doc_id").agg(F.collect_list("runs").alias("runs")).hint("merge"), "doc_id", "left"))
+    tasks = int((docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BYTES_PER_TASK) + 2
+    while any(tasks % i == 0 for i in range(2, int(tasks ** 0.5) + 1)):
+        tasks += 1
+    anchors = store(shared_anchors(docs, tasks), "shared-anchors")
+    return cut_out(docs, store(earlier_strings(docs, anchors, tasks), "earlier-strings"), tasks)
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:

@@ -98,7 +98,7 @@ def test_passages_match_brute_force(docs, texts):
         strings = [data[p:p + 50] for p in range(len(data) - 49)]
         gone = {q for p, s in enumerate(strings) if s in seen for q in range(p, p + 50)}
         seen.update(strings)
-        assert bytes(rows[i].kept) == bytes(b for q, b in enumerate(data) if q not in gone)
+        assert bytes(rows[i].kept or b"") == bytes(b for q, b in enumerate(data) if q not in gone)
         assert rows[i].n_spans == sum(q - 1 not in gone for q in gone)
 
 
