@@ -301,7 +301,7 @@ def interest_balance_check(spark: SparkSession, data_dir: str, as_of: DateLike =
 def payment_due_notices(spark: SparkSession, data_dir: str, as_of: DateLike = None,
                         cycle: str = "30d", rate_mode: str = "multiply") -> DataFrame:
     led = ledger(spark, data_dir, as_of, cycle, rate_mode)
-    return analytics.payment_due_notices(led.statements, led.assigned, led.as_of)
+    return analytics.payment_due_notices(led.statements)
 
 
 def over_limit_accounts(spark: SparkSession, data_dir: str, as_of: DateLike = None,

@@ -149,22 +149,16 @@ def over_limit_accounts(positions: DataFrame, masters: DataFrame) -> DataFrame:
                     (F.col("balance") - F.col("credit_limit")).cast(MONEY).alias("excess")))
 
 
-def payment_due_notices(statements: DataFrame, assigned: DataFrame, as_of: dt.date) -> DataFrame:
-    """Every open statement's due date, minimum and what was paid towards it."""
-    open_st = statements.filter(~F.col("is_closed")).select(
-        "master_code", "cycle", "due_date", "opening_balance", "min_payment")
-    payments = (assigned.filter(F.col("movement_type").isin(N.PAYMENT_TYPES))
-                .select("master_code", "cycle", "op_date", "amount"))
-    paid = (payments.join(open_st.select("master_code", "cycle", "due_date"),
-                          ["master_code", "cycle"])
-            .filter(F.col("op_date") <= F.least(F.col("due_date"), F.lit(as_of)))
-            .groupBy("master_code", "cycle").agg(F.sum("amount").alias("_paid")))
-    paid_to_date = F.coalesce("_paid", zero()).cast(MONEY)
-    return (open_st.join(paid, ["master_code", "cycle"], "left")
-            .select("master_code", "cycle", "due_date", "opening_balance", "min_payment",
-                    paid_to_date.alias("paid_to_date"),
-                    F.greatest(F.col("min_payment") - paid_to_date, zero()).cast(MONEY)
-                    .alias("remaining")))
+def payment_due_notices(statements: DataFrame) -> DataFrame:
+    """Every open statement's due date, minimum and what was paid towards it.
+
+    A statement already carries the payments made by its due date, up to the
+    last day processed.
+    """
+    paid = F.coalesce("paid_before_due", zero()).cast(MONEY)
+    return statements.filter(~F.col("is_closed")).select(
+        "master_code", "cycle", "due_date", "opening_balance", "min_payment", paid.alias("paid_to_date"),
+        F.greatest(F.col("min_payment") - paid, zero()).cast(MONEY).alias("remaining"))
 
 
 def statement_reconciliation(statements: DataFrame, activity: DataFrame,
