@@ -15,6 +15,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from cardledger.llm import chat, fingerprints, language, lines, mixing, near_duplicates, neighbours, packing, repeats, sharding
 from cardledger.llm.common import connected_components, share_package
 
@@ -118,6 +119,11 @@ def test_packing_round_trip(docs, texts):
     assert pieces.sequence_id.nunique() <= -(-pieces.length.sum() // 1024) + 1
 
 
+def test_pipeline_returns_token_ids(spark, docs):
+    pieces = corpus_pipeline.sequences(spark, docs, "").toPandas()
+    assert all(len(x) == 4 * n and zlib.crc32(x) == c for x, n, c in zip(pieces.ids, pieces.length, pieces.ids_crc32, strict=True))
+
+
 def test_fullest_bin_closes_first():
     bins = packing.OpenBins(10, 2)
     assert [bins.place(n) for n in (4, 7, 8, 6, 3)] == [(0, 0), (1, 0), (2, 0), (0, 4), (3, 0)]
