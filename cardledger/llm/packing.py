@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import math
 import os
 import zlib
 from collections.abc import Iterator
@@ -21,8 +22,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 SEQUENCE_TOKENS = 1024
 SEPARATOR_ID = 2
 OPEN_BINS = 1 << 16
-#: About as many pieces are packed by one task; what its last bins leave free is then far below one in a thousand.
-PIECES_PER_TASK = 500_000
+#: About as many pieces, at most, are packed by one task: fewer than ``OPEN_BINS``, so that no bin closes while shorter pieces are still to come.
+PIECES_PER_TASK = 50_000
 
 
 @lru_cache(maxsize=2)
@@ -135,7 +136,7 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, open_bins: int = OP
     its memory holds the open bins and one batch.  ``pieces`` is read twice
     (for its size, then to pack), so pass a stored table.
     """
-    tasks = max(1, round(pieces.count() / pieces_per_task))
+    tasks = max(1, math.ceil(pieces.count() / pieces_per_task))
     spread = pieces.repartition(tasks, F.xxhash64(*[c for c, t in pieces.dtypes if t != "binary"]))
     ordered = spread.sortWithinPartitions(F.desc("length"), *[c for c in ("doc_id", "piece") if c in pieces.columns])
 

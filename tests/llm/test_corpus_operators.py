@@ -129,6 +129,12 @@ def test_fullest_bin_closes_first():
     assert [bins.place(n) for n in (4, 7, 8, 6, 3)] == [(0, 0), (1, 0), (2, 0), (0, 4), (3, 0)]
 
 
+def test_long_pieces_wait_for_short_ones(spark):
+    share_package(spark)
+    pieces = spark.range(160_000).selectExpr("id as doc_id", "if(id % 2 = 0, 600L, 400L) as length")
+    assert packing.pack(pieces).select("sequence_id").distinct().count() < 1.005 * 80_000
+
+
 def test_languages(spark):
     rng = random.Random(1)
     made = {"aa": "the of and in to".split(), "bb": "der und die zu das".split()}
