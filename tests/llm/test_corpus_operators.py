@@ -91,6 +91,14 @@ def test_lines_match_brute_force(docs, texts):
     assert [r.text for r in out.orderBy("doc_id").collect()] == want
 
 
+def test_copies_without_new_lines_are_dropped(spark):
+    made = [(1, "one two\nthree"), (2, "three\none two"), (3, "three\nfour"), (4, " \n"), (5, None), (6, "one two\n\nthree")]
+    docs = spark.createDataFrame([(i, t, len(t or "")) for i, t in made], "doc_id long, text string, n_chars int")
+    left = corpus_pipeline.new_lines(spark, docs, "")
+    assert left.columns == docs.columns
+    assert {r.doc_id: r.text for r in left.collect()} == {1: "one two\nthree", 3: "four", 4: " \n", 5: None}
+
+
 def test_passages_match_brute_force(docs, texts):
     seen: set[bytes] = set()
     rows = {r.doc_id // 3: r for r in repeats.remove_repeated_passages(docs).collect()}
