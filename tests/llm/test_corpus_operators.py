@@ -156,6 +156,18 @@ def test_languages(spark):
     assert {r.lang_pred for r in language.identify(docs, docs.limit(0), ["doc_id"]).collect()} == {"und"}
 
 
+def test_rare_language_sets_its_own_limit(spark):
+    share_package(spark)
+    common = spark.range(40_000).selectExpr("concat('the of and ', id) as text", "'aa' as lang")
+    rare = spark.createDataFrame([("und die der zu", "bb"), ("12", "bb")], "text string, lang string")
+    labelled = common.union(rare)
+    sizes = {r.lang: r["count"] for r in language.calibration_documents(labelled).groupBy("lang").count().collect()}
+    assert 4_000 < sizes["aa"] < 6_000 and sizes["bb"] == 2
+    model = language.fit(labelled)
+    own, other = (language.score(t, model, []).first().entropies[1] for t in (rare.limit(1), common.limit(1)))
+    assert language.rejection_limits(labelled, model)[1] == pytest.approx((own + other) / 2, rel=0.1)
+
+
 def test_fingerprints(spark, docs, texts):
     a, b = F.col("a"), F.col("b")
     pairs = spark.createDataFrame([(x, y) for x in texts[:30] for y in (x, texts[5], None)], "x string, y string").select(
