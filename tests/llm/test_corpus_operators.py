@@ -156,6 +156,20 @@ def test_languages(spark):
     assert {r.lang_pred for r in language.identify(docs, docs.limit(0), ["doc_id"]).collect()} == {"und"}
 
 
+def test_language_models_grow_with_the_text(spark):
+    share_package(spark)
+    rng = random.Random(4)
+    made = ["".join(chr(0x4E00 + rng.randrange(3000)) for _ in range(1000)) for _ in range(200)]
+    labelled = spark.createDataFrame([(t, "zh") for t in made], "text string, lang string")
+    distinct = {("   " + t)[i:i + 4] for t in made for i in range(len(t))}
+    assert len(language.fit(labelled).grams[3].values) == len(distinct) > 190_000
+    small = language.fit(labelled, 20)
+    symbols = np.array(sorted({ord(c) for t in made for c in t}), np.uint64)
+    before = np.uint64(int.from_bytes(made[0][:3].encode("utf-16-be"), "big") << 16)
+    chances = np.exp(small.log_probability(before | symbols, 4).astype(float)).sum()
+    assert len(small.grams[2].values) < 200_000 and chances == pytest.approx(1, abs=0.01)
+
+
 def test_rare_language_sets_its_own_limit(spark):
     share_package(spark)
     common = spark.range(40_000).selectExpr("concat('the of and ', id) as text", "'aa' as lang")
