@@ -329,22 +329,26 @@ def additional_account_movements(spark: SparkSession, data_dir: str, as_of: Date
 def card_movements(spark: SparkSession, data_dir: str, as_of: DateLike = None,
                    cycle: str = "30d", rate_mode: str = "multiply") -> DataFrame:
     led = ledger(spark, data_dir, as_of, cycle, rate_mode)
+    requests = read_table(spark, data_dir, "report_requests")
+    led = led.limited_to(reports.requested_masters(requests, "card_movements", led.cards))
     view = reports.additional_account_movements(led.movements, led.sub_statements)
-    return reports.card_movements(read_table(spark, data_dir, "report_requests"), view)
+    return reports.card_movements(requests, view)
 
 
 def master_account_movements(spark: SparkSession, data_dir: str, as_of: DateLike = None,
                              cycle: str = "30d", rate_mode: str = "multiply") -> DataFrame:
     led = ledger(spark, data_dir, as_of, cycle, rate_mode)
-    return reports.master_account_movements(read_table(spark, data_dir, "report_requests"),
-                                            led.cards, led.movements)
+    requests = read_table(spark, data_dir, "report_requests")
+    led = led.limited_to(reports.requested_masters(requests, "master_account_movements", led.cards))
+    return reports.master_account_movements(requests, led.cards, led.movements)
 
 
 def sub_account_statements(spark: SparkSession, data_dir: str, as_of: DateLike = None,
                            cycle: str = "30d") -> DataFrame:
     led = ledger(spark, data_dir, as_of, cycle)
-    return reports.sub_account_statements(read_table(spark, data_dir, "report_requests"),
-                                          led.cards, led.sub_activity)
+    requests = read_table(spark, data_dir, "report_requests")
+    led = led.limited_to(reports.requested_masters(requests, "sub_account_statements", led.cards))
+    return reports.sub_account_statements(requests, led.cards, led.sub_activity)
 
 
 def visible_cards(spark: SparkSession, data_dir: str, as_of: DateLike = None) -> DataFrame:

@@ -17,7 +17,7 @@ a fixed point reproduces the sequential outcome; each round is a small join.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,6 +27,7 @@ from cardledger.functions.columns import clean, signed_amount
 from cardledger.schemas import MONEY, RECORD_KINDS
 from cardledger.session import materialize
 from cardledger.sources.catalogs import catalog_names
+from cardledger.sources.tables import Tables
 
 KIND_RANK = {kind: rank for rank, kind in enumerate(RECORD_KINDS)}
 
@@ -294,84 +295,132 @@ def invalidations(accepted_reissues: DataFrame) -> DataFrame:
                         F.col("_f.movement_type").alias("invalidation_motive"))
 
 
-@dataclass
 class Decisions:
-    """Every distinct feed record with its outcome, and the accepted tables."""
-
-    holders: DataFrame       # all holder records with ``reason``
-    masters: DataFrame
-    additionals: DataFrame
-    cards: DataFrame         # all card records with ``reason``
-    movements: DataFrame     # all movement records with ``reason`` and resolution
-    card_table: DataFrame    # accepted cards, issued and replacements
-
-
-def decide(holder_events: DataFrame, master_events: DataFrame, additional_events: DataFrame,
-           card_events: DataFrame, movement_events: DataFrame, catalog: DataFrame,
-           movement_types: DataFrame, type_terms: DataFrame) -> Decisions:
-    """Apply every acceptance test to distinct feed records."""
-    holders = materialize(decide_holders(holder_events, catalog))
-    accepted_holders = holders.filter(F.col("reason").isNull()).select(
-        "document_value", F.col("op_date").alias("created_on"))
-
-    masters, additionals = settle_accounts(
-        _static_masters(master_events, catalog, type_terms, accepted_holders),
-        _static_additionals(additional_events, accepted_holders))
-    masters, additionals = materialize(masters), materialize(additionals)
-    accounts = (masters.filter(F.col("reason").isNull())
-                .select("account_code", F.col("account_code").alias("master_code"),
-                        F.col("op_date").alias("opened_on"))
-                .unionByName(additionals.filter(F.col("reason").isNull())
-                             .select("account_code", "master_code",
-                                     F.col("op_date").alias("opened_on"))))
-
-    cards = materialize(_static_cards(card_events, accounts))
-    movements = _static_movements(movement_events, movement_types)
-    card_table, valid_reissues = settle_cards(cards, movements)
-
-    won = card_table.select(F.col("claim_seq").alias("seq"), "replaces", F.lit(True).alias("_won"))
-    won_cards = won.filter(F.col("replaces").isNull()).drop("replaces")
-    won_replacements = won.filter(F.col("replaces").isNotNull()).drop("replaces")
-    cards = (cards.join(won_cards, "seq", "left")
-             .withColumn("reason", F.coalesce(
-                 F.col("_static"), F.when(F.col("_won").isNull(), F.lit(N.DUPLICATE_KEY))))
-             .drop("_static", "_won"))
+    """Every distinct feed record of ``tables`` with its outcome (``reason``, null when accepted).
+
+    Each step is worked out when it is first asked for, so a list of holders or
+    accounts reads no movement and settles no card.
+
+    ``known_cards`` is the card table of an earlier run whose accepted records
+    ``tables`` repeats: those cards keep their origin and first invalidation.
+    """
 
-    won_reissues = (valid_reissues.join(won_replacements, "seq", "left_semi")
-                    .select("seq", F.lit(True).alias("_won")))
-    accepted_reissues = valid_reissues.join(won_reissues, "seq", "left_semi")
-    card_table = (card_table.join(invalidations(accepted_reissues), "card_code", "left")
-                  .select(*CARD_COLUMNS, "invalidated_on", "invalidated_seq",
-                          "invalidation_motive", "claim_seq"))
-    card_table = materialize(card_table)
-
-    # The master's opening day and type ride along with each card, so placing
-    # a movement on its statement needs no second shuffle of the movements.
-    owners = masters.filter(F.col("reason").isNull()).select(
-        F.col("account_code").alias("master_code"),
-        F.col("op_date").alias("master_opened_on"), F.col("account_type").alias("master_type"))
-    resolution = card_table.join(owners, "master_code", "left").select(
-        "card_code", "account_code", "master_code", F.col("issued_on").alias("_on"),
-        F.col("issued_seq").alias("_on_seq"), "invalidated_on", "invalidated_seq",
-        "master_opened_on", "master_type")
-    # Only reissues can lose a card-code claim, so only they are joined to the
-    # claims' outcome; the bulk of the movements is not shuffled again by seq.
-    with_card = movements.join(resolution, "card_code", "left")
-    resolved = (with_card.filter(F.col("new_card_code").isNull())
-                .withColumn("_won", F.lit(None).cast("boolean"))
-                .unionByName(with_card.filter(F.col("new_card_code").isNotNull())
-                             .join(won_reissues, "seq", "left")))
-    issued_before = F.coalesce(
-        _earlier(F.col("_on"), F.col("_on_seq"), F.col("op_date"), F.col("seq")), F.lit(False))
-    reason = F.coalesce(
-        F.col("_static"),
-        F.when(~issued_before, F.lit(N.UNKNOWN_CARD)),
-        F.when(F.col("new_card_code").isNotNull() & F.col("_won").isNull(),
-               F.lit(N.DUPLICATE_KEY)))
-    movements = (resolved.withColumn("reason", reason)
-                 .withColumn("signed_amount", signed_amount(F.col("amount"), F.col("is_credit")))
-                 .drop("_static", "_won", "_on", "_on_seq"))
-    return Decisions(holders, masters, additionals, cards, movements, card_table)
+    def __init__(self, tables: Tables, catalog: DataFrame, movement_types: DataFrame,
+                 type_terms: DataFrame, known_cards: DataFrame | None = None):
+        self.tables = tables
+        self.catalog = catalog
+        self.movement_types = movement_types
+        self.type_terms = type_terms
+        self.known_cards = known_cards
+
+    @cached_property
+    def holders(self) -> DataFrame:
+        return materialize(decide_holders(self.tables.holder_events, self.catalog))
+
+    @cached_property
+    def _accounts(self) -> tuple[DataFrame, DataFrame]:
+        holders = self.holders.filter(F.col("reason").isNull()).select(
+            "document_value", F.col("op_date").alias("created_on"))
+        masters, additionals = settle_accounts(
+            _static_masters(self.tables.master_events, self.catalog, self.type_terms, holders),
+            _static_additionals(self.tables.additional_events, holders))
+        return materialize(masters), materialize(additionals)
+
+    @property
+    def masters(self) -> DataFrame:
+        return self._accounts[0]
+
+    @property
+    def additionals(self) -> DataFrame:
+        return self._accounts[1]
+
+    @cached_property
+    def _cards(self) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """Card records, the card table, and the reissues that won their card code (``seq``)."""
+        accounts = (self.masters.filter(F.col("reason").isNull())
+                    .select("account_code", F.col("account_code").alias("master_code"),
+                            F.col("op_date").alias("opened_on"))
+                    .unionByName(self.additionals.filter(F.col("reason").isNull())
+                                 .select("account_code", "master_code",
+                                         F.col("op_date").alias("opened_on"))))
+        cards = materialize(_static_cards(self.tables.card_events, accounts))
+        card_table, valid_reissues = settle_cards(cards, self._movements)
+
+        won = card_table.select(F.col("claim_seq").alias("seq"), "replaces", F.lit(True).alias("_won"))
+        won_cards = won.filter(F.col("replaces").isNull()).drop("replaces")
+        won_replacements = won.filter(F.col("replaces").isNotNull()).drop("replaces")
+        cards = (cards.join(won_cards, "seq", "left")
+                 .withColumn("reason", F.coalesce(
+                     F.col("_static"), F.when(F.col("_won").isNull(), F.lit(N.DUPLICATE_KEY))))
+                 .drop("_static", "_won"))
+
+        won_reissues = (valid_reissues.join(won_replacements, "seq", "left_semi")
+                        .select("seq", F.lit(True).alias("_won")))
+        uses = valid_reissues.join(won_reissues, "seq", "left_semi").select(
+            "card_code", "op_date", "seq", "movement_type")
+        if self.known_cards is not None:
+            card_table = card_table.join(self.known_cards, "card_code", "left_anti").unionByName(
+                self.known_cards.select(card_table.columns))
+            uses = uses.unionByName(self.known_cards.filter("invalidated_on is not null").select(
+                "card_code", F.col("invalidated_on").alias("op_date"),
+                F.col("invalidated_seq").alias("seq"),
+                F.col("invalidation_motive").alias("movement_type")))
+        card_table = (card_table.join(invalidations(uses), "card_code", "left")
+                      .select(*CARD_COLUMNS, "invalidated_on", "invalidated_seq",
+                              "invalidation_motive", "claim_seq"))
+        return cards, materialize(card_table), won_reissues
+
+    @property
+    def cards(self) -> DataFrame:
+        return self._cards[0]
+
+    @property
+    def card_table(self) -> DataFrame:
+        """Accepted cards, issued and replacements."""
+        return self._cards[1]
+
+    @cached_property
+    def _movements(self) -> DataFrame:
+        return _static_movements(self.tables.movement_events, self.movement_types)
+
+    @property
+    def movements(self) -> DataFrame:
+        """All movement records with ``reason`` and the account, master and action they resolve to."""
+        return self.movements_on(None)
+
+    def movements_on(self, masters: DataFrame | None) -> DataFrame:
+        """The movement records on cards of ``masters`` (``master_code``), or all of them."""
+        # The master's opening day and type ride along with each card, so placing
+        # a movement on its statement needs no second shuffle of the movements.
+        owners = self.masters.filter(F.col("reason").isNull()).select(
+            F.col("account_code").alias("master_code"),
+            F.col("op_date").alias("master_opened_on"), F.col("account_type").alias("master_type"))
+        resolution = self.card_table.join(owners, "master_code", "left").select(
+            "card_code", "account_code", "master_code", F.col("issued_on").alias("_on"),
+            F.col("issued_seq").alias("_on_seq"), "invalidated_on", "invalidated_seq",
+            "master_opened_on", "master_type")
+        if masters is None:
+            with_card = self._movements.join(resolution, "card_code", "left")
+        else:
+            with_card = self._movements.join(
+                resolution.join(masters, "master_code", "left_semi"), "card_code")
+        # Only reissues can lose a card-code claim, so only they are joined to the
+        # claims' outcome; the bulk of the movements is not shuffled again by seq.
+        won_reissues = self._cards[2]
+        resolved = (with_card.filter(F.col("new_card_code").isNull())
+                    .withColumn("_won", F.lit(None).cast("boolean"))
+                    .unionByName(with_card.filter(F.col("new_card_code").isNotNull())
+                                 .join(won_reissues, "seq", "left")))
+        issued_before = F.coalesce(
+            _earlier(F.col("_on"), F.col("_on_seq"), F.col("op_date"), F.col("seq")), F.lit(False))
+        reason = F.coalesce(
+            F.col("_static"),
+            F.when(~issued_before, F.lit(N.UNKNOWN_CARD)),
+            F.when(F.col("new_card_code").isNotNull() & F.col("_won").isNull(),
+                   F.lit(N.DUPLICATE_KEY)))
+        return (resolved.withColumn("reason", reason)
+                .withColumn("signed_amount", signed_amount(F.col("amount"), F.col("is_credit")))
+                .drop("_static", "_won", "_on", "_on_seq"))
 
 
 def rejected_records(decisions: Decisions) -> DataFrame:
@@ -387,9 +436,9 @@ def rejected_records(decisions: Decisions) -> DataFrame:
             .unionByName(part(decisions.movements, "movement", F.col("card_code"))))
 
 
-def resolved_movements(decisions: Decisions) -> DataFrame:
-    """Accepted movements mapped card → account → master and type → action."""
-    return decisions.movements.filter(F.col("reason").isNull()).select(
+def resolved_movements(decisions: Decisions, masters: DataFrame | None = None) -> DataFrame:
+    """Accepted movements (of ``masters``, or all) mapped card → account → master and type → action."""
+    return decisions.movements_on(masters).filter(F.col("reason").isNull()).select(
         "master_code", "op_date", "seq", "account_code", "card_code", "movement_type",
         "action", "is_credit", "movement_date", F.col("amount").cast(MONEY).alias("amount"),
         "signed_amount", "description", "reference", "new_card_code", "invalidated_on",

@@ -9,6 +9,7 @@ everything per account and on ``card_code`` only for resolving movements.
 
 from __future__ import annotations
 
+import copy
 import datetime as dt
 from functools import cached_property
 
@@ -39,6 +40,8 @@ class Ledger:
     (``30d`` or ``monthly``) and ``rate_mode`` the interest formula.
     """
 
+    only: DataFrame | None = None  # the masters that this ledger is limited to
+
     def __init__(self, tables: Tables, as_of: dt.date | None = None, cycle: str = "30d",
                  rate_mode: str = "multiply"):
         if cycle not in CYCLE_MODES:
@@ -77,10 +80,27 @@ class Ledger:
     # -- acceptance -------------------------------------------------------
     @cached_property
     def decisions(self) -> acceptance.Decisions:
-        t = self.tables
-        return acceptance.decide(t.holder_events, t.master_events, t.additional_events,
-                                 t.card_events, t.movement_events, self.catalog,
-                                 self.movement_types, self.type_terms)
+        return acceptance.Decisions(self.tables, self.catalog, self.movement_types,
+                                    self.type_terms)
+
+    def limited_to(self, masters: DataFrame) -> Ledger:
+        """The same ledger for some masters only (``master_code``).
+
+        It shares what was accepted, and reads and bills the movements of
+        those masters alone, so its cost follows them.
+        """
+        part = copy.copy(self)
+        shared = {"tables", "as_of", "cycle", "rate_mode", "catalog", "movement_types", "rules",
+                  "type_terms", "decisions", "cards"}
+        self.decisions  # so that both ledgers use one
+        part.__dict__ = {k: v for k, v in self.__dict__.items() if k in shared}
+        part.only = materialize(masters.select("master_code").distinct())
+        return part
+
+    def _own(self, accounts: DataFrame, column: str) -> DataFrame:
+        if self.only is None:
+            return accounts
+        return accounts.join(self.only.withColumnRenamed("master_code", column), column, "left_semi")
 
     @cached_property
     def rejects(self) -> DataFrame:
@@ -97,13 +117,13 @@ class Ledger:
 
     @cached_property
     def masters(self) -> DataFrame:
-        return materialize(accounts.open_master_accounts(self.decisions.masters,
-                                                         self.type_terms))
+        return materialize(accounts.open_master_accounts(
+            self._own(self.decisions.masters, "account_code"), self.type_terms))
 
     @cached_property
     def additionals(self) -> DataFrame:
         return materialize(accounts.open_additional_accounts(
-            self.decisions.additionals, self.masters, self.cycle))
+            self._own(self.decisions.additionals, "master_code"), self.masters, self.cycle))
 
     @cached_property
     def accounts(self) -> DataFrame:
@@ -130,7 +150,7 @@ class Ledger:
     # -- posting ----------------------------------------------------------
     @cached_property
     def resolved(self) -> DataFrame:
-        return acceptance.resolved_movements(self.decisions)
+        return acceptance.resolved_movements(self.decisions, self.only)
 
     @cached_property
     def assigned(self) -> DataFrame:
