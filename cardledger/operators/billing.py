@@ -100,15 +100,21 @@ def cycle_inputs(cycles: DataFrame, activity: DataFrame, master_terms: DataFrame
         atm_fine.alias("atm_fine"), branch_fine.alias("branch_fine"),
         F.when(F.col("is_closed"), fees).otherwise(zero()).cast(MONEY).alias("fees"),
         non_sundays_between(F.col("due_date"), accrual_end(as_of)).alias("late_days"),
-        F.coalesce("runs", empty_runs).alias("runs"))
+        zero().alias("accrued_before"), F.coalesce("runs", empty_runs).alias("runs"))
 
 
-def fold_statements(inputs: DataFrame, rate_mode: str = "multiply") -> DataFrame:
-    """Run the billing recurrence per master; one row per ``(master, cycle)``."""
+def fold_statements(inputs: DataFrame, rate_mode: str = "multiply",
+                    opened: DataFrame | None = None) -> DataFrame:
+    """Run the billing recurrence per master; one row per ``(master, cycle)``.
+
+    ``opened`` holds the statement that a master's first cycle here goes on
+    with; without it, masters start at zero.  ``accrued_before`` is regular
+    interest of a cycle from days that its runs leave out.
+    """
     steps = (inputs.groupBy("master_code")
              .agg(F.sort_array(F.collect_list(F.struct(
                  "cycle", "is_closed", "paid_before_due", "movements_net", "fees",
-                 "late_days", "current_rate", "penalty_rate", "runs"))).alias("steps")))
+                 "late_days", "current_rate", "penalty_rate", "accrued_before", "runs"))).alias("steps")))
 
     def step(acc, c):
         o = acc["o"]
@@ -118,7 +124,7 @@ def fold_statements(inputs: DataFrame, rate_mode: str = "multiply") -> DataFrame
             day = F.coalesce(daily_interest(balance, c["current_rate"], rate_mode), zero())
             return (total + F.when(balance > 0, day * r["days"]).otherwise(zero())).cast(MONEY)
 
-        interest = F.aggregate(c["runs"], zero(), run_interest)
+        interest = F.aggregate(c["runs"], c["accrued_before"], run_interest)
         minimum = money(o / F.lit(INSTALLMENTS))
         paid = c["paid_before_due"]
         daily_penalty = F.coalesce(
@@ -141,7 +147,10 @@ def fold_statements(inputs: DataFrame, rate_mode: str = "multiply") -> DataFrame
                         interest.cast(MONEY).alias("pc"), penalty.alias("pp"),
                         F.concat(acc["out"], F.array(row)).alias("out"))
 
-    start = F.struct(zero().alias("o"), zero().alias("pc"), zero().alias("pp"),
+    first = {"o": "opening_balance", "pc": "prior_current_interest", "pp": "prior_penalty_interest"}
+    if opened is not None:
+        steps = steps.join(opened.select("master_code", *first.values()), "master_code", "left")
+    start = F.struct(*[(zero() if opened is None else F.coalesce(c, zero())).alias(k) for k, c in first.items()],
                      F.array().cast(T.ArrayType(FOLD_ROW)).alias("out"))
     folded = steps.select("master_code",
                           F.aggregate("steps", start, step, lambda acc: acc["out"])
