@@ -14,8 +14,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardledger.operators import analytics, cards, posting, reports
+from cardledger.operators import analytics, cards, posting, reports, risk, tariffs
 from cardledger.operators.accounts import account_terms as _account_terms
+from cardledger.plans import corrections
 from cardledger.plans.ledger import Ledger
 from cardledger.schemas import MONEY
 from cardledger.session import apply_job_conf, work_dir
@@ -410,6 +411,48 @@ def approx_balance_quantiles(spark: SparkSession, data_dir: str, as_of: DateLike
     return analytics.approx_balance_quantiles(led.statements, led.masters)
 
 
+def unusual_spending(spark: SparkSession, data_dir: str, as_of: DateLike = None, days: int = 90,
+                     at_least: int = 10, factor: int = 10) -> DataFrame:
+    return analytics.unusual_spending(ledger(spark, data_dir, as_of).resolved, days, at_least, factor)
+
+
+def minimum_payment_history(spark: SparkSession, data_dir: str, as_of: DateLike = None,
+                            cycle: str = "30d", rate_mode: str = "multiply") -> DataFrame:
+    led = ledger(spark, data_dir, as_of, cycle, rate_mode)
+    return analytics.minimum_payment_history(led.statements, led.as_of)
+
+
+def dormant_accounts(spark: SparkSession, data_dir: str, as_of: DateLike = None,
+                     days: int = 90) -> DataFrame:
+    led = ledger(spark, data_dir, as_of)
+    return analytics.dormant_accounts(led.masters, led.resolved, led.positions, led.as_of, days)
+
+
+def receivables_rollforward(spark: SparkSession, data_dir: str, as_of: DateLike = None,
+                            cycle: str = "30d", rate_mode: str = "multiply") -> DataFrame:
+    led = ledger(spark, data_dir, as_of, cycle, rate_mode)
+    return analytics.receivables_rollforward(led.postings, led.masters, led.as_of)
+
+
+def missed_payment_risk(spark: SparkSession, data_dir: str, as_of: DateLike = None,
+                        cutoff: DateLike = None) -> DataFrame:
+    """Chance of a missed minimum payment per statement opened after ``cutoff`` (default: 90 days before the end)."""
+    led = ledger(spark, data_dir, as_of)
+    return risk.missed_payment_risk(led.statements, led.as_of,
+                                    to_date(cutoff) or led.as_of - dt.timedelta(days=90))
+
+
+def tariff_simulation(spark: SparkSession, data_dir: str, as_of: DateLike = None,
+                      cycle: str = "30d", rate_mode: str = "multiply") -> DataFrame:
+    return tariffs.tariff_simulation(ledger(spark, data_dir, as_of, cycle, rate_mode))
+
+
+def late_record_corrections(spark: SparkSession, data_dir: str, cycle: str = "30d",
+                            rate_mode: str = "multiply") -> DataFrame:
+    apply_job_conf(spark)
+    return corrections.late_record_corrections(
+        read_tables(spark, data_dir, with_requests=False), cycle, rate_mode)
+
 
 # ---------------------------------------------------------------------------
 # Stored ledgers

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import add
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -248,3 +250,81 @@ CONTROL_TOTALS = ["n_masters", "n_additional", "n_movements", "n_reissues", "n_r
                   "n_suspicious", "n_closed", "n_interest_charged", "n_penalty", "n_atm_fee",
                   "n_branch_fee", "n_below_zero", "n_regular_accruals", "n_penalty_accruals",
                   "last_closing_sum"]
+
+
+SPENDING_TYPES = [N.PURCHASE, N.ATM_WITHDRAWAL, N.BRANCH_WITHDRAWAL]
+
+
+def unusual_spending(resolved: DataFrame, days: int = 90, at_least: int = 10,
+                     factor: int = 10) -> DataFrame:
+    """Purchases and withdrawals above ``factor`` times what the account usually spends.
+
+    Usual is the mean of the account's movements of that type on the ``days``
+    days before, of which there must be ``at_least`` some.  It comes from one
+    row per account, type and day, so a hot account's window stays short and
+    its movements are joined day by day.
+    """
+    spent = resolved.filter(F.col("movement_type").isin(SPENDING_TYPES))
+    key = ["account_code", "movement_type", "op_date"]
+    daily = spent.groupBy(*key).agg(F.count("*").alias("n"), F.sum("amount").alias("total"))
+    before = (Window.partitionBy("account_code", "movement_type").orderBy(F.unix_date("op_date"))
+              .rangeBetween(-days, -1))
+    usual = (daily.select(*key, F.sum("n").over(before).alias("n_before"),
+                          F.sum("total").over(before).alias("_total"))
+             .filter(F.col("n_before") >= at_least))
+    return (spent.join(usual, key)
+            .filter(F.col("amount") * F.col("n_before") > F.col("_total") * factor)
+            .select("master_code", "account_code", "card_code", "movement_type", "op_date", "seq",
+                    "amount", "description", "n_before",
+                    F.round(F.col("_total") / F.col("n_before"), 4).cast(MONEY).alias("average_before")))
+
+
+def minimum_payment_history(statements: DataFrame, as_of: dt.date) -> DataFrame:
+    """Every statement whose minimum payment was missed, with the run of misses it belongs to."""
+    missed = statements.filter((F.col("due_date") < F.lit(as_of))
+                               & (F.col("paid_before_due") < F.col("min_payment")))
+    place = F.row_number().over(Window.partitionBy("master_code").orderBy("cycle"))
+    # Consecutive cycles keep the same distance to their place among the misses.
+    run = Window.partitionBy("master_code", "_run").orderBy("cycle").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    return (missed.withColumn("_run", F.col("cycle") - place)
+            .select("master_code", "cycle", "due_date", F.col("min_payment").alias("owed"),
+                    F.col("paid_before_due").alias("paid"),
+                    (F.col("min_payment") - F.col("paid_before_due")).cast(MONEY).alias("shortfall"),
+                    F.min("cycle").over(run).alias("run_first_cycle"),
+                    F.count("*").over(run).cast("int").alias("run_length")))
+
+
+def dormant_accounts(masters: DataFrame, resolved: DataFrame, positions: DataFrame,
+                     as_of: dt.date, days: int = 90) -> DataFrame:
+    """Masters open for ``days`` days that had no movement on any card in that time."""
+    since = F.date_sub(F.lit(as_of), days)
+    last = resolved.groupBy("master_code").agg(F.max("op_date").alias("last_movement_on"))
+    return (masters.filter(F.col("opened_on") <= since).join(last, "master_code", "left")
+            .filter(F.col("last_movement_on").isNull() | (F.col("last_movement_on") <= since))
+            .join(positions.select("master_code", "balance"), "master_code")
+            .select("master_code", "opened_on", "last_movement_on", "balance"))
+
+
+def receivables_rollforward(movements: DataFrame, masters: DataFrame, as_of: dt.date) -> DataFrame:
+    """Money owed per account type from month to month, with what changed it, idle months included."""
+    kinds = {
+        "purchases": [N.PURCHASE], "withdrawals": [N.ATM_WITHDRAWAL, N.BRANCH_WITHDRAWAL],
+        "payments": N.PAYMENT_TYPES, "reissues": N.REISSUE_TYPES,
+        "interest": [N.CURRENT_INTEREST_CHARGE, N.PENALTY_INTEREST_CHARGE],
+        "fees": [N.SERVICE_CHARGE, N.ATM_OVERUSE_CHARGE, N.BRANCH_OVERUSE_CHARGE]}
+    month = ["account_type", "month"]
+    posted = (movements.join(masters.select("master_code", "account_type"), "master_code")
+              .groupBy("account_type", F.trunc("op_date", "month").alias("month"))
+              .agg(*[F.sum(F.when(F.col("movement_type").isin(types), F.col("signed_amount"))).alias(name)
+                     for name, types in kinds.items()]))
+    months = (masters.groupBy("account_type").agg(F.trunc(F.min("opened_on"), "month").alias("_first"))
+              .select("account_type", F.explode(F.sequence(
+                  "_first", F.trunc(F.lit(as_of), "month"), F.expr("interval 1 month"))).alias("month")))
+    rows = months.join(posted, month, "left").select(
+        *month, *[F.coalesce(name, zero()).cast(MONEY).alias(name) for name in kinds])
+    change = reduce(add, [F.col(name) for name in kinds])
+    so_far = Window.partitionBy("account_type").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    closed = F.sum(change).over(so_far)
+    return rows.select(*month, (closed - change).cast(MONEY).alias("opening_balance"), *kinds,
+                       closed.cast(MONEY).alias("closing_balance"))

@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -103,6 +103,25 @@ def cycle_inputs(cycles: DataFrame, activity: DataFrame, master_terms: DataFrame
         zero().alias("accrued_before"), F.coalesce("runs", empty_runs).alias("runs"))
 
 
+def billed(o: Column, c: Column, rate_mode: str) -> tuple[Column, Column, Column, Column]:
+    """What a cycle ``c`` comes to when it opens with balance ``o``.
+
+    Returns its regular interest, minimum payment, penalty interest, and
+    whether the regular interest is charged at the close.
+    """
+    def run_interest(total, r):
+        balance = o + r["n"]
+        day = F.coalesce(daily_interest(balance, c["current_rate"], rate_mode), zero())
+        return (total + F.when(balance > 0, day * r["days"]).otherwise(zero())).cast(MONEY)
+
+    interest = F.aggregate(c["runs"], c["accrued_before"], run_interest)
+    minimum = money(o / F.lit(INSTALLMENTS))
+    paid = c["paid_before_due"]
+    daily_penalty = F.coalesce(daily_interest(minimum - paid, c["penalty_rate"], rate_mode), zero())
+    penalty = F.when(paid < minimum, daily_penalty * c["late_days"]).otherwise(zero()).cast(MONEY)
+    return interest, minimum, penalty, paid < o
+
+
 def fold_statements(inputs: DataFrame, rate_mode: str = "multiply",
                     opened: DataFrame | None = None) -> DataFrame:
     """Run the billing recurrence per master; one row per ``(master, cycle)``.
@@ -118,20 +137,7 @@ def fold_statements(inputs: DataFrame, rate_mode: str = "multiply",
 
     def step(acc, c):
         o = acc["o"]
-
-        def run_interest(total, r):
-            balance = o + r["n"]
-            day = F.coalesce(daily_interest(balance, c["current_rate"], rate_mode), zero())
-            return (total + F.when(balance > 0, day * r["days"]).otherwise(zero())).cast(MONEY)
-
-        interest = F.aggregate(c["runs"], c["accrued_before"], run_interest)
-        minimum = money(o / F.lit(INSTALLMENTS))
-        paid = c["paid_before_due"]
-        daily_penalty = F.coalesce(
-            daily_interest(minimum - paid, c["penalty_rate"], rate_mode), zero())
-        penalty = F.when(paid < minimum, daily_penalty * c["late_days"]).otherwise(zero()) \
-            .cast(MONEY)
-        charged = paid < o
+        interest, minimum, penalty, charged = billed(o, c, rate_mode)
         closing = F.when(c["is_closed"], (o + c["movements_net"]
                                           + F.when(charged, interest).otherwise(zero())
                                           + penalty + c["fees"]).cast(MONEY))
