@@ -358,8 +358,22 @@ def visible_cards(spark: SparkSession, data_dir: str, as_of: DateLike = None) ->
                                  led.accounts, led.cards, led.as_of)
 
 
-def access_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.access_audit_log(read_table(spark, data_dir, "report_requests"))
+def access_audit_log(spark: SparkSession, data_dir: str,
+                     audit_dir: str | None = None) -> DataFrame:
+    """Append an audit row per request to the table in ``audit_dir`` (default: a new one); return it."""
+    rows = reports.access_audit_log(read_table(spark, data_dir, "report_requests"))
+    return reports.append_audit_rows(rows, audit_dir or work_dir(spark, "audit"))
+
+
+def holder_login_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.holder_login_activity(read_table(spark, data_dir, "report_requests"),
+                                         ledger(spark, data_dir).users)
+
+
+def unauthorized_lookups(spark: SparkSession, data_dir: str, as_of: DateLike = None) -> DataFrame:
+    led = ledger(spark, data_dir, as_of)
+    return reports.unauthorized_lookups(read_table(spark, data_dir, "report_requests"), led.users,
+                                        led.accounts, led.cards)
 
 
 # ---------------------------------------------------------------------------

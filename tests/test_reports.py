@@ -8,6 +8,9 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
+from cardledger import jobs
 from cardledger.operators import reports
 from cardledger.plans.ledger import Ledger
 from tests.feeds import worked_example
@@ -63,3 +66,31 @@ def test_divide_rate_mode_uses_the_legacy_formula(spark):
     first_day = [r for r in led.current_accruals.collect() if r["op_date"] == dt.date(2023, 1, 1)]
     # balance 1000 at a rate of 3: 1000 / 3 / 3000 = 0.1111
     assert [r["amount"] for r in first_day] == [Decimal("0.1111")]
+
+
+def test_audit_rows_are_appended_once(spark, data_dir, tmp_path):
+    path, audit = f"{data_dir}/sf0.001", str(tmp_path / "audit")
+    first = jobs.access_audit_log(spark, path, audit).count()
+    assert jobs.access_audit_log(spark, path, audit).count() == first > 0
+    assert jobs.access_audit_log(spark, path, audit).select("request_id").distinct().count() == first
+
+
+def test_lookups_without_the_right_to_see_the_card(spark, data_dir):
+    path = f"{data_dir}/sf0.01"
+    requests = jobs.read_table(spark, path, "report_requests")
+    led = jobs.ledger(spark, path)
+    found = reports.unauthorized_lookups(requests, led.users, led.accounts, led.cards)
+    # A plain check: what a user sees of the card list is what they may look up.
+    asked = requests.filter(F.col("report").isin(reports.CARD_REPORTS))
+    lists = asked.withColumn("card", F.trim("card_code")).withColumn("report", F.lit("visible_cards"))
+    seen = reports.visible_cards(lists, led.users, led.accounts, led.cards, led.as_of).select("request_id", F.col("card_code").alias("card"))
+    allowed = {r.request_id for r in lists.join(seen, ["request_id", "card"]).collect()}
+    reasons = {r.request_id: r.reason for r in found.collect()}
+    assert set(reasons) == {r.request_id for r in asked.collect()} - allowed
+    users, cards = ({r[0] for r in t.collect()} for t in (led.users.select("username"), led.cards.select("card_code")))
+    for r in asked.collect():
+        if r.request_id in reasons:
+            user, card = (r.username or "").strip(" "), (r.card_code or "").strip(" ")
+            assert reasons[r.request_id] == ("unknown_user" if user not in users else "unknown_card" if card not in cards else "foreign_card")
+    activity = reports.holder_login_activity(requests, led.users).collect()
+    assert sum(r.n_requests for r in activity) == requests.count() and {r.role for r in activity} >= {None}
