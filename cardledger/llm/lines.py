@@ -24,8 +24,9 @@ def split_lines(text: Column) -> Column:
 
 
 def split_words(line: Column) -> Column:
-    """The words of a line that is not blank, in lower case."""
-    return F.split(F.lower(F.btrim(line, F.lit(" \t\r\n\x0b\x0c"))), r"\s+")
+    """The words of a line, in lower case."""
+    spaced = F.translate(F.lower(line), "\t\r\n\x0b\x0c", "     ")
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def cell_table(counts: DataFrame) -> Column:
@@ -63,24 +64,33 @@ def rarest_first(line: Column, rarity: Column) -> Column:
     return F.sort_array(F.array_distinct(F.transform(F.array(hashes), runs)[0]))
 
 
-def candidate_pairs(sets: DataFrame) -> DataFrame:
-    """Pairs of lines that may be alike: ``a, b``, with the larger set, or else the greater id, second.
+def parity_sketch(shingles: Column) -> Column:
+    """128 bits, each telling whether an odd number of a set's shingles fall on it.
 
-    ``sets`` has an ``id``, the size ``n`` of each set, and the ``prefix`` of
-    its rarest shingles.  Sets that are alike share one of their prefixes'
-    shingles, and at the first that they share, their sizes and its places
-    still allow enough others.
+    Two sketches differ in at most as many bits as their sets have shingles
+    that the other lacks, so they can rule out a pair but never lose one.
     """
-    rows = sets.select("id", "n", F.posexplode("prefix").alias("at", "shingle")).select("shingle", "id", F.shiftleft(F.col("n").cast("long"), 32).bitwiseOR(F.col("at").cast("long")).alias("place"))
+    def half(which: int) -> Column:
+        def flip(bits: Column, s: Column) -> Column:
+            here = F.shiftright(s, 6).bitwiseAND(F.lit(1)).bitwiseXOR(F.lit(which))
+            return bits.bitwiseXOR(F.call_function("shiftleft", here, s.bitwiseAND(F.lit(63)).cast("int")))
 
-    def side(name: str) -> DataFrame:
-        return rows.select("shingle", F.col("id").alias(name), F.col("place").alias(f"place_{name}"))
+        return F.aggregate(shingles, F.lit(0).cast("long"), flip)
 
-    n, m = F.shiftright("place_a", 32), F.shiftright("place_b", 32)
-    low = F.lit((1 << 32) - 1)
-    rest = F.least(n - F.col("place_a").bitwiseAND(low), m - F.col("place_b").bitwiseAND(low))
-    fits = ((n < m) | ((n == m) & (F.col("a") < F.col("b")))) & (4 * n >= 3 * m) & (7 * rest >= 3 * (n + m))
-    return side("a").join(side("b"), "shingle").filter(fits).select("a", "b").distinct()
+    return F.struct(half(0).alias("a"), half(1).alias("b"))
+
+
+def _may_match(earlier: str, later: str) -> Column:
+    """Whether two sets that share a shingle can be alike, by their order, sizes, places and sketches.
+
+    Alike sets share one of their prefixes' shingles, and at the first that
+    they share, enough others are still to come.
+    """
+    a, b = F.col(earlier), F.col(later)
+    n, m = a["n"], b["n"]
+    rest = F.least(n - a["at"], m - b["at"])
+    apart = sum(F.bit_count(a["sketch"][half].bitwiseXOR(b["sketch"][half])) for half in "ab")
+    return (a["first"] < b["first"]) & (4 * F.least(n, m) >= 3 * F.greatest(n, m)) & (7 * rest >= 3 * (n + m)) & (7 * apart <= n + m)
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -88,9 +98,10 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
     Earlier means a smaller ``doc_id``, or a smaller place in the same
     document.  Every line is judged on the input, whether or not the earlier
-    one stays.  Blank lines never match.  A line that may match several is
-    tried against the earliest first, and only if that fails against the rest,
-    so a large group of similar lines does not form all its pairs of sets.
+    one stays.  Blank lines never match.  A line is first compared with the
+    earliest line that has one of its rare shingles.  Only lines that match
+    none of those are compared with others, so a large group of similar lines
+    does not form all its pairs.
     """
     docs = docs.filter("text is not null")
     rarity = word_rarity(docs)
@@ -99,39 +110,46 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     n = F.size("shingles")
     rare = F.slice("shingles", F.lit(1), n - F.ceil(n * 3 / F.lit(4)).cast("int") + 1)
     prefix = F.when(n > 2, F.transform(rare, lambda w: w.bitwiseAND(F.lit((1 << 31) - 1)).cast("int")))
-    lines = store(ranked.select("doc_id", "line", F.xxhash64("shingles").alias("line_set"), n.alias("n"), prefix.alias("prefix")), "lines")
+    lines = store(ranked.select("doc_id", "line", F.xxhash64("shingles").alias("id"), n.alias("n"), prefix.alias("prefix"),
+                                parity_sketch(F.col("shingles")).alias("sketch")), "lines")
     here = F.struct("doc_id", "line")
-    firsts = store(lines.groupBy("line_set").agg(F.min(here).alias("first")), "first-lines")
-    sets = lines.filter("n > 2").groupBy("line_set", "n", "prefix").agg(F.count("*").alias("copies")).withColumnRenamed("line_set", "id")
-    pairs = store(candidate_pairs(sets), "candidate-pairs")
-
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("line_set")).distinct()
-    there = store(firsts.join(wanted, "line_set").select("line_set", "first.*"), "candidate-lines")
-    marked = cell_table(there.select(_cell(F.xxhash64("doc_id")), F.lit(1).alias("value")).distinct())
-    at = there.groupBy("doc_id").agg(F.collect_list(F.struct("line", "line_set")).alias("at"))
-    texts = docs.select("doc_id", "text").filter(F.get(marked, _cell(F.xxhash64("doc_id"))) == 1).join(at, "doc_id")
-    split = texts.select(split_lines(F.col("text")).alias("lines"), "at")
-    found = split.select(F.explode(F.transform("at", lambda a: F.struct(a["line_set"].alias("line_set"), F.get("lines", a["line"]).alias("words")))).alias("at"))
-    sets = store(found.select("at.line_set", rarest_first(F.col("at.words"), rarity).alias("set")), "candidate-sets")
-
-    def alike(tried: DataFrame) -> DataFrame:
-        """The later sets of those pairs that are alike."""
+    earliest = F.min(F.struct("doc_id", "line", "n", "prefix", "sketch"))
+    sets = store(lines.groupBy("id").agg(earliest.alias("_set")).select("id", F.struct("_set.doc_id", "_set.line").alias("first"), "_set.n", "_set.prefix", "_set.sketch"), "line-sets")
+
+    places = sets.filter("n > 2").select("id", F.posexplode("prefix").alias("at", "shingle"))
+    common = places.groupBy("shingle").count().filter("count > 1").select("shingle")
+    shared = places.join(common, "shingle", "left_semi").join(sets.drop("prefix"), "id")
+    shared = store(shared.select("shingle", F.struct("first", "id", "n", "at", "sketch").alias("set")), "shared-shingles")
+
+    def alike(pairs: DataFrame) -> DataFrame:
+        """The later sets of those pairs (``earlier, later``) that are alike."""
+        pairs = store(pairs.select(F.col("earlier.id").alias("earlier"), F.col("later.id").alias("later")).distinct(), "candidate-pairs")
+        wanted = pairs.select(F.explode(F.array("earlier", "later")).alias("id")).distinct()
+        full = store(_shingles_of(docs, sets.join(wanted, "id").select("id", "first"), rarity), "candidate-sets")
         for name in ("earlier", "later"):
-            tried = tried.join(sets.select(F.col("line_set").alias(name), F.col("set").alias(f"set_{name}")), name)
-        shared = F.size(F.array_intersect("set_earlier", "set_later"))
-        return store(tried.filter(4 * shared >= 3 * (F.size("set_earlier") + F.size("set_later") - shared)).select("later").distinct(), "alike-lines")
-
-    for name in ("a", "b"):
-        pairs = pairs.join(there.select(F.col("line_set").alias(name), F.struct("doc_id", "line").alias(f"first_{name}")), name)
-    sides = F.sort_array(F.array(F.struct(F.col("first_a").alias("first"), F.col("a").alias("id")), F.struct(F.col("first_b").alias("first"), F.col("b").alias("id"))))
-    ordered = store(pairs.select(sides[0].alias("before"), sides[1]["id"].alias("later")), "ordered-pairs")
-    settled = alike(ordered.groupBy("later").agg(F.min("before").alias("before")).select("before.id", "later").withColumnRenamed("id", "earlier"))
-    others = ordered.join(settled, "later", "left_anti").select(F.col("before.id").alias("earlier"), "later")
-    repeats = settled.union(alike(others)).select(F.col("later").alias("line_set"), F.lit(True).alias("repeats"))
-    judged = lines.select("doc_id", "line", "line_set").join(firsts.join(repeats, "line_set", "left"), "line_set")
+            pairs = pairs.join(full.select(F.col("id").alias(name), F.col("set").alias(f"set_{name}")), name)
+        both = F.size(F.array_intersect("set_earlier", "set_later"))
+        return store(pairs.filter(4 * both >= 3 * (F.size("set_earlier") + F.size("set_later") - both)).select(F.col("later").alias("id")).distinct(), "alike-lines")
+
+    heads = shared.groupBy("shingle").agg(F.min("set").alias("earlier"))
+    later = shared.withColumnRenamed("set", "later")
+    settled = alike(later.join(heads, "shingle").filter(_may_match("earlier", "later")))
+    others = later.join(settled.select(F.col("id").alias("_id")), F.col("later.id") == F.col("_id"), "left_anti")
+    repeats = settled.union(alike(others.join(shared.withColumnRenamed("set", "earlier"), "shingle").filter(_may_match("earlier", "later"))))
+    judged = lines.select("doc_id", "line", "id").join(sets.select("id", "first").join(repeats.withColumn("repeats", F.lit(True)), "id", "left"), "id")
     return judged.filter((here != F.col("first")) | F.col("repeats").isNotNull()).select("doc_id", "line")
 
 
+def _shingles_of(docs: DataFrame, wanted: DataFrame, rarity: Column) -> DataFrame:
+    """The whole shingle sets of some lines (``id, first``), read from the texts again: ``id, set``."""
+    at = wanted.groupBy("first.doc_id").agg(F.collect_list(F.struct("first.line", "id")).alias("at"))
+    marked = cell_table(wanted.select(_cell(F.xxhash64("first.doc_id")), F.lit(1).alias("value")).distinct())
+    texts = docs.select("doc_id", "text").filter(F.get(marked, _cell(F.xxhash64("doc_id"))) == 1).join(at, "doc_id")
+    split = texts.select(split_lines(F.col("text")).alias("lines"), "at")
+    found = split.select(F.explode(F.transform("at", lambda a: F.struct(a["id"].alias("id"), F.get("lines", a["line"]).alias("words")))).alias("at"))
+    return found.select("at.id", rarest_first(F.col("at.words"), rarity).alias("set"))
+
+
 def remove_repeated_lines(docs: DataFrame, counted: bool = False) -> DataFrame:
     """``docs`` with lines that match earlier ones taken out of ``text``.
 
