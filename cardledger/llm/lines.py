@@ -65,19 +65,13 @@ def rarest_first(line: Column, rarity: Column) -> Column:
 
 
 def parity_sketch(shingles: Column) -> Column:
-    """128 bits, each telling whether an odd number of a set's shingles fall on it.
+    """64 bits, each telling whether an odd number of a set's shingles fall on it.
 
     Two sketches differ in at most as many bits as their sets have shingles
     that the other lacks, so they can rule out a pair but never lose one.
     """
-    def half(which: int) -> Column:
-        def flip(bits: Column, s: Column) -> Column:
-            here = F.shiftright(s, 6).bitwiseAND(F.lit(1)).bitwiseXOR(F.lit(which))
-            return bits.bitwiseXOR(F.call_function("shiftleft", here, s.bitwiseAND(F.lit(63)).cast("int")))
-
-        return F.aggregate(shingles, F.lit(0).cast("long"), flip)
-
-    return F.struct(half(0).alias("a"), half(1).alias("b"))
+    one = F.lit(1).cast("long")
+    return F.aggregate(shingles, F.lit(0).cast("long"), lambda bits, s: bits.bitwiseXOR(F.call_function("shiftleft", one, s.bitwiseAND(F.lit(63)).cast("int"))))
 
 
 def _may_match(earlier: str, later: str) -> Column:
@@ -89,7 +83,7 @@ def _may_match(earlier: str, later: str) -> Column:
     a, b = F.col(earlier), F.col(later)
     n, m = a["n"], b["n"]
     rest = F.least(n - a["at"], m - b["at"])
-    apart = sum(F.bit_count(a["sketch"][half].bitwiseXOR(b["sketch"][half])) for half in "ab")
+    apart = F.bit_count(a["sketch"].bitwiseXOR(b["sketch"]))
     return (a["first"] < b["first"]) & (4 * F.least(n, m) >= 3 * F.greatest(n, m)) & (7 * rest >= 3 * (n + m)) & (7 * apart <= n + m)
 
 
@@ -98,10 +92,10 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
     Earlier means a smaller ``doc_id``, or a smaller place in the same
     document.  Every line is judged on the input, whether or not the earlier
-    one stays.  Blank lines never match.  A line is first compared with the
-    earliest line that has one of its rare shingles.  Only lines that match
-    none of those are compared with others, so a large group of similar lines
-    does not form all its pairs.
+    one stays.  Blank lines never match.  Each rare shingle names the earliest
+    line that has it, and a line is first compared with the one that most of
+    its shingles name.  Only lines that do not match it are compared with
+    others, so a large group of similar lines does not form all its pairs.
     """
     docs = docs.filter("text is not null")
     rarity = word_rarity(docs)
@@ -123,7 +117,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
     def alike(pairs: DataFrame) -> DataFrame:
         """The later sets of those pairs (``earlier, later``) that are alike."""
-        pairs = store(pairs.select(F.col("earlier.id").alias("earlier"), F.col("later.id").alias("later")).distinct(), "candidate-pairs")
+        pairs = store(pairs.select("earlier", "later").distinct(), "candidate-pairs")
         wanted = pairs.select(F.explode(F.array("earlier", "later")).alias("id")).distinct()
         full = store(_shingles_of(docs, sets.join(wanted, "id").select("id", "first"), rarity), "candidate-sets")
         for name in ("earlier", "later"):
@@ -133,9 +127,12 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
     heads = shared.groupBy("shingle").agg(F.min("set").alias("earlier"))
     later = shared.withColumnRenamed("set", "later")
-    settled = alike(later.join(heads, "shingle").filter(_may_match("earlier", "later")))
+    met = later.join(heads, "shingle").filter(_may_match("earlier", "later")).select("later.id", "earlier.id").toDF("later", "earlier")
+    likely = met.groupBy("later", "earlier").count().groupBy("later").agg(F.max_by("earlier", F.struct("count", "earlier")).alias("earlier"))
+    settled = alike(likely)
     others = later.join(settled.select(F.col("id").alias("_id")), F.col("later.id") == F.col("_id"), "left_anti")
-    repeats = settled.union(alike(others.join(shared.withColumnRenamed("set", "earlier"), "shingle").filter(_may_match("earlier", "later"))))
+    pairs = others.join(shared.withColumnRenamed("set", "earlier"), "shingle").filter(_may_match("earlier", "later"))
+    repeats = settled.union(alike(pairs.select(F.col("earlier.id").alias("earlier"), F.col("later.id").alias("later"))))
     judged = lines.select("doc_id", "line", "id").join(sets.select("id", "first").join(repeats.withColumn("repeats", F.lit(True)), "id", "left"), "id")
     return judged.filter((here != F.col("first")) | F.col("repeats").isNotNull()).select("doc_id", "line")
 

@@ -7,6 +7,7 @@ that the expected number of tokens of each domain meets its target.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -18,6 +19,7 @@ from pyspark.sql.types import ArrayType, DoubleType
 
 from cardledger.llm.common import read_table, store
 from cardledger.llm.language import Grams
+from cardledger.llm.packing import encoder
 from cardledger.llm.textscan import byte_sums, chunks, mixed, utf8_column
 
 #: The classifier learns from at most about so many labelled documents.
@@ -42,6 +44,10 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
 
+#: The vocabulary whose tokens are counted: the one that packing uses.
+VOCABULARY = "byte_bpe_50k"
+
+
 class DomainModel(NamedTuple):
     """Weights of known tokens in each domain, and the domains' own."""
 
@@ -50,8 +56,8 @@ class DomainModel(NamedTuple):
     bias: np.ndarray
 
 
-def token_sets(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of the words, word beginnings and runs of signs in each text, the text of each, and word counts."""
+def token_sets(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words, word beginnings and runs of signs in each text, and the text of each."""
     kind = _KIND[data]
     edge = np.ones(len(data) + 1, bool)
     edge[1:-1] = kind[1:] != kind[:-1]
@@ -61,20 +67,19 @@ def token_sets(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.nda
     begins, ends = cuts[:-1][full], cuts[1:][full]
     sums, factors = byte_sums(_LOWER[data])
     text = np.searchsorted(starts, begins, "right") - 1
-    words = np.bincount(text[kind[begins] == 1], minlength=len(starts) - 1)
     whole = mixed((sums[ends] - sums[begins]) * factors[begins])
     stems = np.minimum(ends, begins + STEM_BYTES)
-    return np.concatenate([whole, ~mixed((sums[stems] - sums[begins]) * factors[begins])]), np.concatenate([text, text]), words
+    return np.concatenate([whole, ~mixed((sums[stems] - sums[begins]) * factors[begins])]), np.concatenate([text, text])
 
 
-def _active(model: Grams, data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Known tokens of each text, each counted once: text, row in the model; and word counts."""
-    tokens, text, words = token_sets(data, starts)
+def _active(model: Grams, data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Known tokens of each text, each counted once: text, row in the model."""
+    tokens, text = token_sets(data, starts)
     rows = model.find(tokens)
     known = rows >= 0
     size = len(model.values)
     pairs = np.unique(text[known] * size + rows[known])
-    return pairs // size, pairs % size, words
+    return pairs // size, pairs % size
 
 
 def _posteriors(scores: np.ndarray) -> np.ndarray:
@@ -94,7 +99,7 @@ def learn_domains(labelled: DataFrame, domains: list[str]) -> DomainModel:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            tokens, text, _ = token_sets(*utf8_column(batch.column(0)))
+            tokens, text = token_sets(*utf8_column(batch.column(0)))
             order = np.lexsort([tokens, text])
             cuts = np.searchsorted(text[order], np.arange(batch.num_rows + 1)).astype(np.int32)
             yield pa.RecordBatch.from_arrays([batch.column(1), pa.ListArray.from_arrays(cuts, tokens[order].view(np.int64))], names=["domain", "tokens"])
@@ -129,20 +134,21 @@ def learn_domains(labelled: DataFrame, domains: list[str]) -> DomainModel:
     return DomainModel(domains, Grams.of(known[order], weights[order]), bias)
 
 
-def memberships(docs: DataFrame, model: DomainModel) -> DataFrame:
-    """``doc_id, n_tokens`` (words) and ``membership``, the posterior of each domain."""
+def memberships(docs: DataFrame, model: DomainModel, tokenizer_dir: str) -> DataFrame:
+    """``doc_id, n_tokens`` (as packed, with the separator) and ``membership``, the posterior of each domain."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
+        model, encode = shared.value, encoder(tokenizer_dir, VOCABULARY)
         for batch in batches:
             data, starts = utf8_column(batch.column(1))
             for a, b in chunks(starts):
-                text, rows, words = _active(model.tokens, data[starts[a]:starts[b]], starts[a:b + 1] - starts[a])
+                text, rows = _active(model.tokens, data[starts[a]:starts[b]], starts[a:b + 1] - starts[a])
                 scores = np.stack([np.bincount(text, v[rows], b - a) for v in model.tokens.values.T], 1) + model.bias
+                sizes = [len(encode(t.as_py() or "")) + 1 for t in batch.column(1).slice(a, b - a)]
                 places = np.arange(b - a + 1, dtype=np.int32) * len(model.domains)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(a, b - a), pa.array(words.astype(np.int64)), pa.ListArray.from_arrays(places, _posteriors(scores).ravel())],
+                    [batch.column(0).slice(a, b - a), pa.array(sizes, pa.int64()), pa.ListArray.from_arrays(places, _posteriors(scores).ravel())],
                     names=["doc_id", "n_tokens", "membership"])
 
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
@@ -179,7 +185,8 @@ def fit_rates(members: DataFrame, weights: dict[str, float], domains: list[str])
     return members.withColumn("rate", rate())
 
 
-def mix(docs: DataFrame, labelled: DataFrame, weights: dict[str, float] | None = None) -> DataFrame:
+def mix(docs: DataFrame, labelled: DataFrame, weights: dict[str, float] | None = None,
+        tokenizer_dir: str | None = None) -> DataFrame:
     """Rates that bring ``docs`` to target ``weights`` of domains.
 
     ``labelled`` has ``text, domain``.  Returns ``doc_id, n_tokens,
@@ -187,10 +194,11 @@ def mix(docs: DataFrame, labelled: DataFrame, weights: dict[str, float] | None =
     ``weights``, the fitted rate, and a whole number of copies that equals it
     on average.  Texts that are null or have no known token get the shares
     that such texts have among the labelled ones.  Without labelled rows all domains count as equally likely.
+    Tokens are those that packing makes; ``tokenizer_dir`` defaults to the environment variable ``TOKENIZER_DIR``.
     """
     weights = weights or TARGET_WEIGHTS
     domains = list(weights)
-    rated = fit_rates(store(memberships(docs, learn_domains(labelled, domains)), "memberships"), weights, domains)
+    rated = fit_rates(store(memberships(docs, learn_domains(labelled, domains), tokenizer_dir or os.environ["TOKENIZER_DIR"]), "memberships"), weights, domains)
     dice = F.pmod(F.xxhash64("doc_id", F.lit("copies")), F.lit(1 << 30)) / (1 << 30)
     return rated.withColumn("copies", F.floor(F.col("rate") + dice).cast("int"))
 

@@ -87,14 +87,14 @@ def nearest(vectors: DataFrame, queries: DataFrame) -> DataFrame:
     distance in double precision; ties go to the smaller id, and a query never
     finds its own id.  Vectors that are null or zero, or hold null or
     non-finite components, take no part; only vectors of equal length are
-    compared.  Every row is indexed.  Rows and queries meet in blocks, each of
+    compared.  Rows that repeat exactly count once.  Every row is indexed.  Rows and queries meet in blocks, each of
     which hashes its rows and hands on ten neighbours per query.
     """
     share_package(vectors.sparkSession)
 
     def ready(table: DataFrame, asks: bool) -> DataFrame:
         return (table.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector"))
-                .filter(F.col("vec_id").isNotNull() & usable(F.col("vector"))).withColumn("asks", F.lit(asks)))
+                .filter(F.col("vec_id").isNotNull() & usable(F.col("vector"))).distinct().withColumn("asks", F.lit(asks)))
 
     row_blocks = -(-vectors.count() // BLOCK_ROWS) or 1
     query_blocks = -(-queries.count() // BLOCK_QUERIES) or 1

@@ -27,11 +27,12 @@ PIECES_PER_TASK = 50_000
 
 
 @lru_cache(maxsize=2)
-def _encoder(folder: str, name: str):
+def encoder(folder: str, name: str):
     """A function from text to token ids.
 
     The rank file holds the vocabulary of the JSON file; it is several times
-    as fast.  Texts that spell out a special token go through the JSON file.
+    as fast.  Texts that spell out a special token go through the JSON file,
+    and so do those with more white space in a row than the fast way can split.
     """
     import tiktoken
     from tokenizers import Tokenizer
@@ -45,7 +46,10 @@ def _encoder(folder: str, name: str):
     def encode(text: str) -> np.ndarray:
         if any(t in text for t in special):
             return np.array(whole.encode(text, add_special_tokens=False).ids, "<u4")
-        return fast.encode_to_numpy(text, disallowed_special=()).astype("<u4", copy=False)
+        try:
+            return fast.encode_to_numpy(text, disallowed_special=()).astype("<u4", copy=False)
+        except ValueError:
+            return np.array(whole.encode(text, add_special_tokens=False).ids, "<u4")
 
     return encode
 
@@ -66,7 +70,7 @@ def tokenize(docs: DataFrame, tokenizer_dir: str, name: str = "byte_bpe_50k", mo
     repeated rows.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoder(tokenizer_dir, name)
+        encode = encoder(tokenizer_dir, name)
         for batch in batches:
             _, sizes = utf8_column(batch.column(1))
             for a, b in chunks(sizes, 8 << 20):
