@@ -92,10 +92,10 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
     Earlier means a smaller ``doc_id``, or a smaller place in the same
     document.  Every line is judged on the input, whether or not the earlier
-    one stays.  Blank lines never match.  Each rare shingle names the earliest
-    line that has it, and a line is first compared with the one that most of
-    its shingles name.  Only lines that do not match it are compared with
-    others, so a large group of similar lines does not form all its pairs.
+    one stays.  Blank lines never match.  A line is first compared with the
+    earliest line that has one of its rare shingles.  Only lines that match
+    none of those are compared with others, so a large group of similar lines
+    does not form all its pairs.
     """
     docs = docs.filter("text is not null")
     rarity = word_rarity(docs)
@@ -127,9 +127,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
     heads = shared.groupBy("shingle").agg(F.min("set").alias("earlier"))
     later = shared.withColumnRenamed("set", "later")
-    met = later.join(heads, "shingle").filter(_may_match("earlier", "later")).select("later.id", "earlier.id").toDF("later", "earlier")
-    likely = met.groupBy("later", "earlier").count().groupBy("later").agg(F.max_by("earlier", F.struct("count", "earlier")).alias("earlier"))
-    settled = alike(likely)
+    met = later.join(heads, "shingle").filter(_may_match("earlier", "later"))
+    settled = alike(met.select(F.col("earlier.id").alias("earlier"), F.col("later.id").alias("later")))
     others = later.join(settled.select(F.col("id").alias("_id")), F.col("later.id") == F.col("_id"), "left_anti")
     pairs = others.join(shared.withColumnRenamed("set", "earlier"), "shingle").filter(_may_match("earlier", "later"))
     repeats = settled.union(alike(pairs.select(F.col("earlier.id").alias("earlier"), F.col("later.id").alias("later"))))
