@@ -1,96 +1,12 @@
-"""The operations feed as delivered: files per day, possibly re-delivered or late.
-
-Feed files are XML documents ``root/fechaOperacion[@Fecha]`` holding one block
-per record kind (``TH``, ``NTCM``, ``NTCA``, ``NTF``, ``Movimiento``) with all data
-in attributes.  ``read_feed_xml`` shreds them into the five typed feed tables
-with a declared schema (codes such as ``0001`` stay text), and
-``write_feed_tables`` stores them partitioned by operation month.
-"""
+"""The operations feed as delivered: files per day, possibly re-delivered or late."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cardledger.functions.columns import file_day
-from cardledger.schemas import FEED_SCHEMAS, KIND_TABLE, MONEY, RECORD_KINDS
-
-_S = T.StringType()
-
-# XML element per record kind and its attributes mapped to our columns
-# (attribute, column, type).  Passwords and CVVs are dropped on read.
-XML_BLOCKS = {
-    "holder": ("TH", [("Nombre", "name", _S), ("Tipo_Doc_Identidad", "document_type", _S),
-                      ("Valor_Doc_Identidad", "document_value", _S),
-                      ("NombreUsuario", "username", _S)]),
-    "master": ("NTCM", [("Codigo", "account_code", T.LongType()),
-                        ("TipoCTM", "account_type", _S),
-                        ("LimiteCredito", "credit_limit", MONEY), ("TH", "holder_document", _S)]),
-    "additional": ("NTCA", [("CodigoTCM", "master_code", T.LongType()),
-                            ("CodigoTCA", "account_code", T.LongType()),
-                            ("TH", "holder_document", _S)]),
-    "card": ("NTF", [("Codigo", "card_code", _S), ("TCAsociada", "account_code", T.LongType()),
-                     ("FechaVencimiento", "expiry", _S)]),
-    "movement": ("Movimiento", [("Nombre", "movement_type", _S), ("TF", "card_code", _S),
-                                ("FechaMovimiento", "movement_date", T.DateType()),
-                                ("Monto", "amount", MONEY), ("Descripcion", "description", _S),
-                                ("Referencia", "reference", _S),
-                                ("NuevaTF", "new_card_code", _S)]),
-}
-
-
-def xml_schema() -> T.StructType:
-    """Declared schema of one ``fechaOperacion`` element; every attribute as text."""
-    blocks = []
-    for tag, attrs in XML_BLOCKS.values():
-        record = T.StructType([T.StructField(f"_{a}", _S) for a, _, _ in attrs])
-        blocks.append(T.StructField(tag, T.StructType([
-            T.StructField(tag, T.ArrayType(record))])))
-    return T.StructType([T.StructField("_Fecha", _S), *blocks])
-
-
-def _typed(value: Column, dtype: T.DataType) -> Column:
-    """Cast an attribute's text; a value that does not parse becomes null."""
-    if isinstance(dtype, T.StringType):
-        return value
-    return value.try_cast(dtype)
-
-
-def read_feed_xml(spark: SparkSession, path: str) -> dict[str, DataFrame]:
-    """Shred feed XML files under ``path`` into the five feed tables.
-
-    ``seq`` numbers records by operation day, record kind, then file, block
-    and position, so it increases within a day in the order records apply;
-    a re-delivered file yields the same records with the same ``seq``.
-    """
-    days = (spark.read.format("xml").option("rowTag", "fechaOperacion")
-            .schema(xml_schema()).load(path)
-            .withColumn("source_file", F.input_file_name())
-            .withColumn("op_date", F.to_date("_Fecha")))
-    frames = {}
-    for rank, kind in enumerate(RECORD_KINDS):
-        tag, attrs = XML_BLOCKS[kind]
-        rows = days.select("op_date", "source_file",
-                           F.posexplode_outer(F.col(f"{tag}.{tag}")).alias("_pos", "_r")) \
-            .filter(F.col("_r").isNotNull())
-        # The same day may sit in several files; number its records in file
-        # order, block by block, so copies of one file get the same numbers.
-        order = F.row_number().over(
-            Window.partitionBy("op_date").orderBy(
-                file_day(F.col("source_file")),
-                F.regexp_extract("source_file", r"([^/]*)$", 1), "_pos")) - 1
-        typed = rows.select(
-            *[_typed(F.col(f"_r._{a}"), t).alias(c) for a, c, t in attrs],
-            "op_date", "source_file", "_pos")
-        with_seq = typed.withColumn(
-            "seq", (F.unix_date("op_date").cast("bigint") * 100_000_000
-                    + rank * 10_000_000 + order).cast("bigint"))
-        schema = FEED_SCHEMAS[KIND_TABLE[kind]]
-        frames[KIND_TABLE[kind]] = with_seq.select(
-            *[F.col(f.name).cast(f.dataType) for f in schema.fields])
-    return frames
-
+from cardledger.schemas import KIND_TABLE, RECORD_KINDS
 
 def write_feed_tables(frames: dict[str, DataFrame], path: str,
                       mode: str = "errorifexists") -> None:
