@@ -448,6 +448,17 @@ def receivables_rollforward(spark: SparkSession, data_dir: str, as_of: DateLike
     return analytics.receivables_rollforward(led.postings, led.masters, led.as_of)
 
 
+def receivables_ageing(spark: SparkSession, data_dir: str, as_of: DateLike = None,
+                       cycle: str = "30d", rate_mode: str = "multiply") -> DataFrame:
+    led = ledger(spark, data_dir, as_of, cycle, rate_mode)
+    return analytics.receivables_ageing(led.postings, led.as_of)
+
+
+def compromised_merchants(spark: SparkSession, data_dir: str, as_of: DateLike = None) -> DataFrame:
+    led = ledger(spark, data_dir, as_of)
+    return analytics.compromised_merchants(led.resolved, led.suspicious, led.cards)
+
+
 def missed_payment_risk(spark: SparkSession, data_dir: str, as_of: DateLike = None,
                         cutoff: DateLike = None) -> DataFrame:
     """Chance of a missed minimum payment per statement opened after ``cutoff`` (default: 90 days before the end)."""

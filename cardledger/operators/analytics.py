@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import datetime as dt
+import unicodedata
 from functools import reduce
 from operator import add
 
-from pyspark.sql import DataFrame, Window
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardledger.functions import names as N
 from cardledger.functions.columns import zero
 from cardledger.schemas import MONEY
+from cardledger.session import materialize
 
 
 def holder_portfolio(holders: DataFrame, accounts: DataFrame, cards: DataFrame,
@@ -328,3 +331,65 @@ def receivables_rollforward(movements: DataFrame, masters: DataFrame, as_of: dt.
     closed = F.sum(change).over(so_far)
     return rows.select(*month, (closed - change).cast(MONEY).alias("opening_balance"), *kinds,
                        closed.cast(MONEY).alias("closing_balance"))
+
+
+# Upper end in days of each age that debt is split by; the last is open.
+AGES = {"unpaid_0_30": 30, "unpaid_31_60": 60, "unpaid_61_90": 90, "unpaid_over_90": None}
+
+
+def receivables_ageing(postings: DataFrame, as_of: dt.date) -> DataFrame:
+    """Each indebted master's unpaid debt by the days it has stood.
+
+    Repayments settle debt oldest first, so what is unpaid of a day is what the
+    debt through that day exceeds all repayments by, at most the day's own debt.
+    One row per master and day is enough for that, however busy the account.
+    """
+    amount = F.col("signed_amount")
+    daily = postings.groupBy("master_code", "op_date").agg(
+        F.sum(F.greatest(amount, zero())).alias("_debt"), F.sum(F.greatest(-amount, zero())).alias("_repaid"))
+    master = Window.partitionBy("master_code")
+    so_far = master.orderBy("op_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    left = F.sum("_debt").over(so_far) - F.sum("_repaid").over(master)
+    unpaid = (daily.select("master_code", "op_date", F.least(left, "_debt").alias("_unpaid"),
+                           F.datediff(F.lit(as_of), "op_date").alias("_age"))
+              .filter(F.col("_unpaid") > 0))
+    sums, above = [], -1
+    for name, through in AGES.items():
+        within = (F.col("_age") > above) & (F.lit(True) if through is None else F.col("_age") <= through)
+        sums.append(F.coalesce(F.sum(F.when(within, F.col("_unpaid"))), zero()).cast(MONEY).alias(name))
+        above = through
+    return unpaid.groupBy("master_code").agg(
+        F.sum("_unpaid").cast(MONEY).alias("balance"), F.min("op_date").alias("unpaid_since"), *sums)
+
+
+def merchant_name(description: str) -> Column:
+    """A merchant's text in lower case, composed Unicode form and single spaces."""
+    @F.pandas_udf("string")  # defined here so that executors need not have this package
+    def plain(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda text: " ".join(unicodedata.normalize("NFC", text.lower()).split()))
+
+    return plain(description)
+
+
+def compromised_merchants(resolved: DataFrame, suspicious: DataFrame, cards: DataFrame) -> DataFrame:
+    """Merchants where cards later reported stolen were used, and how far above their usual share.
+
+    Uses after a card's invalidation do not count.  Movements shrink to distinct
+    pairs of card and description before anything else, and each description is
+    normalized once (Spark has no function for Unicode forms).
+    """
+    stolen = cards.filter(F.col("invalidation_motive") == N.THEFT_REISSUE).select(
+        "card_code", F.lit(True).alias("_stolen"))
+    used = (resolved.filter((F.col("movement_type") == N.PURCHASE) & F.col("description").isNotNull())
+            .join(suspicious.select("master_code", "seq"), ["master_code", "seq"], "left_anti")
+            .select("card_code", "description").distinct())
+    names = used.select("description").distinct().withColumn("merchant", merchant_name("description"))
+    visits = materialize(used.join(names.filter("merchant != ''"), "description").select("card_code", "merchant").distinct()
+                         .join(stolen, "card_code", "left"))
+    share = visits.groupBy("card_code").agg(F.max("_stolen").alias("_stolen")).agg(
+        F.count("_stolen").alias("stolen"), F.count("*").alias("cards")).first()
+    n_cards, n_stolen = F.col("n_cards"), F.col("n_stolen")
+    return (visits.groupBy("merchant").agg(F.count("*").alias("n_cards"), F.count("_stolen").alias("n_stolen"))
+            .filter(n_stolen > 0)
+            .select("merchant", "n_cards", "n_stolen",
+                    (n_stolen / n_cards / F.lit(share.stolen / max(share.cards, 1))).alias("lift")))

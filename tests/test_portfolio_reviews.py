@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import unicodedata
 from collections import defaultdict
 from decimal import ROUND_HALF_UP, Decimal
 
@@ -113,3 +114,42 @@ def test_dormant_accounts(led):
             if m.opened_on <= since and last.get(m.master_code, since) <= since}
     rows = analytics.dormant_accounts(led.masters, led.resolved, led.positions, led.as_of, 20).collect()
     assert {r.master_code: r.last_movement_on for r in rows} == want and want
+
+
+def test_debt_is_settled_oldest_first(led):
+    rows = defaultdict(list)
+    for p in led.postings.orderBy("op_date", "phase", "seq").collect():
+        rows[p.master_code].append(p)
+    want = {}
+    for master, posted in rows.items():
+        money, ages = sum(-p.signed_amount for p in posted if p.signed_amount < 0), [Decimal(0)] * 4
+        since = None
+        for p in posted:
+            if p.signed_amount > 0:
+                settled = min(money, p.signed_amount)
+                money -= settled
+                if settled < p.signed_amount:
+                    since = since or p.op_date
+                    ages[min(max((led.as_of - p.op_date).days - 1, 0) // 30, 3)] += p.signed_amount - settled
+        if since:
+            want[master] = (sum(ages), since, *ages)
+    got = {r.master_code: tuple(r)[1:] for r in analytics.receivables_ageing(led.postings, led.as_of).collect()}
+    assert got == want and len({bool(x) for row in want.values() for x in row[2:]}) == 2
+    assert {m: r[0] for m, r in got.items()} == {p.master_code: p.balance for p in led.positions.collect() if p.balance > 0}
+
+
+def test_merchants_where_stolen_cards_were_used(led):
+    # Thefts made up for the test: every fifth card.
+    theft = F.when(F.crc32("card_code") % 5 == 0, "Recuperacion por Robo")
+    cards = led.cards.withColumn("invalidation_motive", theft)
+    stolen = {c.card_code for c in cards.collect() if c.invalidation_motive}
+    late, at = {s.seq for s in led.suspicious.collect()}, defaultdict(set)
+    for r in led.resolved.collect():
+        name = " ".join(unicodedata.normalize("NFC", (r.description or "").lower()).split())
+        if r.movement_type == "Compra" and name and r.seq not in late:
+            at[name].add(r.card_code)
+    used = set().union(*at.values())
+    usual = len(used & stolen) / len(used)
+    want = {name: (len(c), len(c & stolen), pytest.approx(len(c & stolen) / len(c) / usual)) for name, c in at.items() if c & stolen}
+    rows = analytics.compromised_merchants(led.resolved, led.suspicious, cards).collect()
+    assert {r.merchant: (r.n_cards, r.n_stolen, r.lift) for r in rows} == want and want
