@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardledger.operators import analytics, cards, posting, reports, risk, tariffs
+from cardledger.operators import analytics, cards, exposure, posting, reports, risk, tariffs
 from cardledger.operators.accounts import account_terms as _account_terms
 from cardledger.plans import corrections
 from cardledger.plans.ledger import Ledger
@@ -459,6 +459,11 @@ def compromised_merchants(spark: SparkSession, data_dir: str, as_of: DateLike =
     return analytics.compromised_merchants(led.resolved, led.suspicious, led.cards)
 
 
+def connected_exposure(spark: SparkSession, data_dir: str, as_of: DateLike = None) -> DataFrame:
+    led = ledger(spark, data_dir, as_of)
+    return exposure.connected_exposure(led.holders, led.masters, led.additionals, led.positions)
+
+
 def missed_payment_risk(spark: SparkSession, data_dir: str, as_of: DateLike = None,
                         cutoff: DateLike = None) -> DataFrame:
     """Chance of a missed minimum payment per statement opened after ``cutoff`` (default: 90 days before the end)."""
