@@ -27,8 +27,6 @@ ORDER = 4
 DISCOUNT = 0.75
 #: A language's model keeps so many n-grams of each order, times the square root of the language's number of characters.
 GRAMS_PER_ROOT = 512
-#: About as many labelled documents of each language set the limits of rejection.
-CALIBRATION_DOCUMENTS = 5_000
 #: Shorter texts may stray further from their language's mean before they are rejected.
 SETTLED_LETTERS = 100
 UNKNOWN = "und"
@@ -279,19 +277,16 @@ def score(docs: DataFrame, model: LanguageModel | None, payload: list[str]) -> D
     return rows.mapInArrow(run, schema)
 
 
-def calibration_documents(labelled: DataFrame, most: int = CALIBRATION_DOCUMENTS) -> DataFrame:
-    """About ``most`` of each language's documents, by a hash of the text; at least one with a letter."""
-    place = F.pmod(F.xxhash64("text"), F.lit(1 << 20))
-    sizes = labelled.filter(F.col("text").rlike(r"\p{L}")).groupBy("lang").agg(F.count("*").alias("n"), F.min(place).alias("first"))
-    ends = sizes.select("lang", F.greatest("first", F.ceil(F.lit(most << 20) / F.col("n"))).alias("_end"))
-    return labelled.join(F.broadcast(ends), "lang").filter(place <= F.col("_end")).select("text", "lang")
+def calibration_documents(labelled: DataFrame) -> DataFrame:
+    """The documents that set the limits of rejection: all that have a text and a language."""
+    return labelled.filter("text is not null and lang is not null").select("text", "lang")
 
 
 def rejection_limits(labelled: DataFrame, model: LanguageModel) -> list[float]:
     """The cross-entropy at which each language's model stops claiming a text.
 
     It lies halfway between what the model gives documents of its language and
-    what it gives those of the others, measured on
+    what it gives those of the others, measured on all
     ``calibration_documents``.  A model without others is measured against
     characters it never saw.
     """

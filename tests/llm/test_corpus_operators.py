@@ -176,7 +176,7 @@ def test_rare_language_sets_its_own_limit(spark):
     rare = spark.createDataFrame([("und die der zu", "bb"), ("12", "bb")], "text string, lang string")
     labelled = common.union(rare)
     sizes = {r.lang: r["count"] for r in language.calibration_documents(labelled).groupBy("lang").count().collect()}
-    assert 4_000 < sizes["aa"] < 6_000 and sizes["bb"] == 2
+    assert sizes == {"aa": 40_000, "bb": 2}
     model = language.fit(labelled)
     own, other = (language.score(t, model, []).first().entropies[1] for t in (rare.limit(1), common.limit(1)))
     assert language.rejection_limits(labelled, model)[1] == pytest.approx((own + other) / 2, rel=0.1)
