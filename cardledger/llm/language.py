@@ -30,6 +30,8 @@ GRAMS_PER_ROOT = 512
 #: Shorter texts may stray further from their language's mean before they are rejected.
 SETTLED_LETTERS = 100
 UNKNOWN = "und"
+#: Texts are scored in parts of about so many bytes; each byte takes some hundred bytes of memory meanwhile.
+PART_BYTES = 1 << 18
 #: The first byte of a combining accent.
 COMBINING = re.compile(b"[\xcc\xcd]")
 _BITS = np.uint64(16)
@@ -97,8 +99,8 @@ def _symbols() -> np.ndarray:
 
     Letters beyond the first 65,535 code points share one symbol.
     """
-    plain = [chr(i) for i in range(0x110000)]
-    return np.array([min(ord(c.lower()[0]), 0xFFFF) if c.isalpha() else 32 for c in plain], np.uint16)
+    plain = map(chr, range(0x110000))
+    return np.fromiter((min(ord(c.lower()[0]), 0xFFFF) if c.isalpha() else 32 for c in plain), np.uint16, 0x110000)
 
 
 def gram_codes(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -250,7 +252,7 @@ def score(docs: DataFrame, model: LanguageModel | None, payload: list[str]) -> D
         for batch in batches:
             data, starts = utf8_column(batch.column(0))
             best, share, entropies, letters = [], [], [], []
-            for a, b in chunks(starts):
+            for a, b in chunks(starts, PART_BYTES):
                 codes, begin = gram_codes(data[starts[a]:starts[b]], starts[a:b + 1] - starts[a])
                 values = model.log_probability(codes, ORDER) if model.languages else np.zeros((len(codes), 1))
                 sums = np.zeros((len(codes) + 1, values.shape[1]))
