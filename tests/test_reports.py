@@ -10,6 +10,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from cardledger.functions import names as N
 from cardledger import jobs
 from cardledger.operators import reports
 from cardledger.plans.ledger import Ledger
@@ -94,3 +95,17 @@ def test_lookups_without_the_right_to_see_the_card(spark, data_dir):
             assert reasons[r.request_id] == ("unknown_user" if user not in users else "unknown_card" if card not in cards else "foreign_card")
     activity = reports.holder_login_activity(requests, led.users).collect()
     assert sum(r.n_requests for r in activity) == requests.count() and {r.role for r in activity} >= {None}
+
+
+def test_card_lists_of_administrators_are_made_on_all_cores(spark):
+    requests = spark.range(0, 2000, 1, 1).selectExpr("id as request_id", "'visible_cards' as report", "'' as card_code",
+                                            "if(id % 20 = 0, 'boss', concat('u', id)) as username")
+    users = spark.range(2000).selectExpr("if(id = 0, 'boss', concat('u', id)) as username",
+                                         f"if(id = 0, '{N.ROLE_ADMIN}', '{N.ROLE_HOLDER}') as role", "string(id) as document_value")
+    accounts = spark.range(0, 1000, 1, 1).selectExpr("id as account_code", "id as master_code", "true as is_master", "string(id) as holder_document")
+    cards = accounts.selectExpr("concat('c', account_code) as card_code", "account_code", "master_code",
+                                "date'2024-01-01' as invalidated_on", "2030 as expiry_year", "1 as expiry_month")
+    rows = reports.visible_cards(requests, users, accounts, cards, dt.date(2024, 1, 1))
+    made_by = rows.filter("request_id % 20 = 0").select(F.spark_partition_id()).distinct().count()
+    assert made_by >= spark.sparkContext.defaultParallelism
+    assert rows.count() == 100 * 1000 + 950
