@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from cardledger.plans.ledger import LISTED_ONLY, Ledger
 from cardledger.sources.tables import repeated_marks, without_copies
+from tests.feeds import worked_example
 
 
 def test_only_copies_are_dropped(spark):
@@ -16,3 +18,11 @@ def test_only_copies_are_dropped(spark):
     assert sorted(map(str, got.collect())) == sorted(map(str, feed.distinct().collect()))
     assert got.count() == 5002
     assert marks.agg(F.sum(F.bit_count("_marks"))).first()[0] <= 501
+
+
+def test_billing_stores_no_texts_of_movements(spark):
+    tables = worked_example().tables(spark)
+    lean, full = Ledger(tables), Ledger(tables)
+    assert full.listed.select("description", "reference").count() == lean.assigned.count() > 0
+    assert not set(LISTED_ONLY) & set(lean.assigned.columns)
+    assert sorted(map(str, full.assigned.collect())) == sorted(map(str, lean.assigned.collect()))
