@@ -7,16 +7,23 @@ steps are DataFrame operations, so no Python runs in the tasks.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardledger.llm.common import read_table, store
 from cardledger.llm.fingerprints import SHINGLE_WORDS
 
-#: Word counts and sets of documents are summed up in so many cells, whatever the corpus's size.
-CELLS = 1 << 16
-#: Bits of a shingle's hash that stand below its rarity in one number.
-HASH_BITS = 50
+#: Repeated shingles and wanted lines are marked in so many words of 64 bits, whatever the corpus's size.
+MARK_WORDS = 1 << 20
+#: From so many shingles on, a set's sketch has 256 bits instead of 64.
+WIDE_SKETCH = 64
+
+
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often ``body`` names it."""
+    return F.transform(F.array(value), body)[0]
 
 
 def split_lines(text: Column) -> Column:
@@ -25,66 +32,82 @@ def split_lines(text: Column) -> Column:
 
 def split_words(line: Column) -> Column:
     """The words of a line, in lower case."""
-    spaced = F.translate(F.lower(line), "\t\r\n\x0b\x0c", "     ")
-    return F.array_remove(F.split(spaced, " "), "")
+    odd = "\t\r\n\x0b\x0c"
+    spaced = F.when(line.rlike(f"[{odd}]"), F.translate(line, odd, " " * len(odd))).otherwise(line)
+    return F.array_remove(F.split(F.lower(spaced), " "), "")
 
 
-def cell_table(counts: DataFrame) -> Column:
-    """Make ``cell, value`` a constant array with one whole number for each of ``CELLS`` cells."""
-    values = [0] * CELLS
-    for row in counts.collect():
-        values[row.cell] = int(row.value)
-    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<bigint>")
+def shingle_set(line: Column) -> Column:
+    """The distinct shingles of a line as hashes, in one order for all lines."""
+    def joined(a: Column, b: Column, by: int) -> Column:
+        """Hashes of the runs of ``a`` each with what stands ``by`` places further in ``b``."""
+        n = F.size(b) - by
+        return F.zip_with(F.slice(a, 1, n), F.slice(b, by + 1, n), lambda x, y: F.xxhash64(x, y))
 
+    def runs(words: Column) -> Column:
+        five = _let(joined(words, words, 1), lambda two: _let(joined(two, two, 2), lambda four: joined(four, words, SHINGLE_WORDS - 1)))
+        return F.when(F.size(words) >= SHINGLE_WORDS, five).otherwise(F.array(F.xxhash64(words)))
 
-def _cell(value: Column) -> Column:
-    return value.bitwiseAND(F.lit(CELLS - 1)).cast("int").alias("cell")
+    return F.sort_array(F.array_distinct(_let(split_words(line), runs)))
 
 
-def word_rarity(docs: DataFrame) -> Column:
-    """How frequent the words of each cell are, on a logarithmic scale."""
-    words = docs.select(F.explode(split_words(F.col("text"))).alias("word"))
-    counts = words.groupBy(_cell(F.xxhash64("word"))).count()
-    return cell_table(counts.select("cell", (64 * F.log2("count")).alias("value")))
+def parity_sketch(shingles: Column) -> Column:
+    """256 bits in four numbers, each bit telling whether an odd number of a set's shingles fall on it.
 
+    Two sketches differ in at most as many bits as their sets have shingles
+    that the other lacks, so they can rule out a pair but never lose one.
+    Small sets have only ``all``, in which the four are laid over each other.
+    """
+    zero, one = F.lit(0).cast("long"), F.lit(1).cast("long")
 
-def rarest_first(line: Column, rarity: Column) -> Column:
-    """The distinct shingles of a line as numbers in one order for all lines.
+    def bits(part: int | None) -> Column:
+        def add(found: Column, s: Column) -> Column:
+            more = found.bitwiseXOR(F.call_function("shiftleft", one, s.bitwiseAND(F.lit(63)).cast("int")))
+            return more if part is None else F.when(s.bitwiseAND(F.lit(192)) == 64 * part, more).otherwise(found)
+        return F.aggregate(shingles, zero, add)
 
-    Shingles run by the rarity of the word they begin with, then by hash.
-    """
-    def ranked(word: Column, run: Column) -> Column:
-        return F.shiftleft(F.get(rarity, _cell(word)), HASH_BITS).bitwiseOR(run.bitwiseAND(F.lit((1 << HASH_BITS) - 1)))
+    return F.struct(bits(None).alias("all"), *[F.when(F.size(shingles) >= WIDE_SKETCH, bits(i)).alias(f"part{i}") for i in (1, 2, 3)])
 
-    def runs(words: Column) -> Column:
-        each = F.transform(F.sequence(F.lit(0), F.size(words) - SHINGLE_WORDS), lambda i: ranked(F.get(words, i), F.xxhash64(*[F.get(words, i + j if j else i) for j in range(SHINGLE_WORDS)])))
-        return F.when(F.size(words) >= SHINGLE_WORDS, each).otherwise(F.array(ranked(words[0], F.xxhash64(words))))
 
-    hashes = F.transform(split_words(line), lambda w: F.xxhash64(w))
-    return F.sort_array(F.array_distinct(F.transform(F.array(hashes), runs)[0]))
+def _bits_apart(a: Column, b: Column) -> Column:
+    """In how many bits two sketches differ, as far as both have them."""
+    differ = {c: a[c].bitwiseXOR(b[c]) for c in ("all", "part1", "part2", "part3")}
+    parts = [differ[c] for c in ("part1", "part2", "part3")]
+    rest = differ["all"].bitwiseXOR(parts[0]).bitwiseXOR(parts[1]).bitwiseXOR(parts[2])
+    return F.coalesce(sum((F.bit_count(p) for p in parts), F.bit_count(rest)), F.bit_count(differ["all"]))
 
 
-def parity_sketch(shingles: Column) -> Column:
-    """64 bits, each telling whether an odd number of a set's shingles fall on it.
+def _mark(key: Column) -> tuple[Column, Column]:
+    """The word and the bit that mark a hash."""
+    bit = F.shiftright(key, 20).bitwiseAND(F.lit(63)).cast("int")
+    return key.bitwiseAND(F.lit(MARK_WORDS - 1)).alias("_word"), F.call_function("shiftleft", F.lit(1).cast("long"), bit)
 
-    Two sketches differ in at most as many bits as their sets have shingles
-    that the other lacks, so they can rule out a pair but never lose one.
+
+def _likely_in(rows: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
+    """``rows`` without most of those whose ``key`` is not in ``wanted`` (one column of hashes).
+
+    No wanted row is lost, and none is shuffled.
     """
-    one = F.lit(1).cast("long")
-    return F.aggregate(shingles, F.lit(0).cast("long"), lambda bits, s: bits.bitwiseXOR(F.call_function("shiftleft", one, s.bitwiseAND(F.lit(63)).cast("int"))))
+    word, bit = _mark(F.col(wanted.columns[0]))
+    marks = wanted.groupBy(word).agg(F.bit_or(bit).alias("_marks"))
+    word, bit = _mark(key)
+    return rows.withColumn("_word", word).join(F.broadcast(marks), "_word").filter(F.col("_marks").bitwiseAND(bit) != 0).drop("_word", "_marks")
 
 
-def _may_match(earlier: str, later: str) -> Column:
-    """Whether two sets that share a shingle can be alike, by their order, sizes, places and sketches.
+def _may_match(a: Column, b: Column) -> Column:
+    """Whether an earlier and a later set that share a shingle can be alike, by their order, sizes, places and sketches.
 
     Alike sets share one of their prefixes' shingles, and at the first that
     they share, enough others are still to come.
     """
-    a, b = F.col(earlier), F.col(later)
     n, m = a["n"], b["n"]
     rest = F.least(n - a["at"], m - b["at"])
-    apart = F.bit_count(a["sketch"].bitwiseXOR(b["sketch"]))
-    return (a["first"] < b["first"]) & (4 * F.least(n, m) >= 3 * F.greatest(n, m)) & (7 * rest >= 3 * (n + m)) & (7 * apart <= n + m)
+    return (a["first"] < b["first"]) & (4 * F.least(n, m) >= 3 * F.greatest(n, m)) & (7 * rest >= 3 * (n + m)) & (7 * _bits_apart(a["sketch"], b["sketch"]) <= n + m)
+
+
+def _lines(docs: DataFrame) -> DataFrame:
+    """The lines of ``docs`` that are not blank: ``doc_id, line, words``."""
+    return docs.select("doc_id", F.posexplode(split_lines(F.col("text"))).alias("line", "words")).filter(F.col("words").rlike(r"\S"))
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -92,58 +115,49 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
     Earlier means a smaller ``doc_id``, or a smaller place in the same
     document.  Every line is judged on the input, whether or not the earlier
-    one stays.  Blank lines never match.  A line is first compared with the
-    earliest line that has one of its rare shingles.  Only lines that match
-    none of those are compared with others, so a large group of similar lines
-    does not form all its pairs.
+    one stays.  Blank lines never match.
+
+    Alike sets share one of their first shingles.  A line is first compared
+    with the earliest line that has one of its first shingles.  Only lines
+    that match none of those are compared with others, so a large group of
+    similar lines does not form all its pairs.
     """
     docs = docs.filter("text is not null")
-    rarity = word_rarity(docs)
-    lines = docs.select("doc_id", F.posexplode(split_lines(F.col("text"))).alias("line", "words")).filter(F.col("words").rlike(r"\S"))
-    ranked = lines.select("doc_id", "line", rarest_first(F.col("words"), rarity).alias("shingles"))
-    n = F.size("shingles")
-    rare = F.slice("shingles", F.lit(1), n - F.ceil(n * 3 / F.lit(4)).cast("int") + 1)
-    prefix = F.when(n > 2, F.transform(rare, lambda w: w.bitwiseAND(F.lit((1 << 31) - 1)).cast("int")))
-    lines = store(ranked.select("doc_id", "line", F.xxhash64("shingles").alias("id"), n.alias("n"), prefix.alias("prefix"),
-                                parity_sketch(F.col("shingles")).alias("sketch")), "lines")
-    here = F.struct("doc_id", "line")
-    earliest = F.min(F.struct("doc_id", "line", "n", "prefix", "sketch"))
-    sets = store(lines.groupBy("id").agg(earliest.alias("_set")).select("id", F.struct("_set.doc_id", "_set.line").alias("first"), "_set.n", "_set.prefix", "_set.sketch"), "line-sets")
-
-    places = sets.filter("n > 2").select("id", F.posexplode("prefix").alias("at", "shingle"))
-    common = places.groupBy("shingle").count().filter("count > 1").select("shingle")
-    shared = places.join(common, "shingle", "left_semi").join(sets.drop("prefix"), "id")
+    sets = _lines(docs).select("doc_id", "line", shingle_set(F.col("words")).alias("set"))
+    n = F.size("set")
+    lines = store(sets.select("doc_id", "line", F.xxhash64("set").alias("id"), n.alias("n"), F.when(n > 2, F.slice("set", F.lit(1), n - F.ceil(n * 3 / F.lit(4)).cast("int") + 1)).alias("prefix"),
+                              parity_sketch(F.col("set")).alias("sketch")), "lines")
+    firsts = store(lines.groupBy("id").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("copies")), "first-lines")
+
+    places = lines.select("id", "n", "sketch", F.posexplode("prefix").alias("at", "shingle"))
+    common = store(places.groupBy("shingle").agg(F.min("id").alias("low"), F.max("id").alias("high")).filter("low < high").select("shingle"), "common-shingles")
+    shared = _likely_in(places, F.col("shingle"), common).distinct().join(firsts.drop("copies"), "id")
     shared = store(shared.select("shingle", F.struct("first", "id", "n", "at", "sketch").alias("set")), "shared-shingles")
 
     def alike(pairs: DataFrame) -> DataFrame:
         """The later sets of those pairs (``earlier, later``) that are alike."""
-        pairs = store(pairs.select("earlier", "later").distinct(), "candidate-pairs")
-        wanted = pairs.select(F.explode(F.array("earlier", "later")).alias("id")).distinct()
-        full = store(_shingles_of(docs, sets.join(wanted, "id").select("id", "first"), rarity), "candidate-sets")
+        pairs = store(pairs.select(F.col("earlier.id").alias("earlier"), F.col("later.id").alias("later")).distinct(), "candidate-pairs")
+        wanted = pairs.select(F.explode(F.array("earlier", "later")).alias("id")).distinct().join(firsts, "id")
+        wanted = store(wanted.select("id", "first.doc_id", "first.line", F.xxhash64("first.doc_id", "first.line").alias("place")), "candidate-lines")
+        found = _likely_in(_lines(docs), F.xxhash64("doc_id", "line"), wanted.select("place")).join(wanted.drop("place"), ["doc_id", "line"])
+        full = store(found.select("id", shingle_set(F.col("words")).alias("set")).filter(F.xxhash64("set") == F.col("id")), "candidate-sets")
         for name in ("earlier", "later"):
             pairs = pairs.join(full.select(F.col("id").alias(name), F.col("set").alias(f"set_{name}")), name)
         both = F.size(F.array_intersect("set_earlier", "set_later"))
         return store(pairs.filter(4 * both >= 3 * (F.size("set_earlier") + F.size("set_later") - both)).select(F.col("later").alias("id")).distinct(), "alike-lines")
 
+    a, b = F.col("earlier"), F.col("later")
     heads = shared.groupBy("shingle").agg(F.min("set").alias("earlier"))
     later = shared.withColumnRenamed("set", "later")
-    met = later.join(heads, "shingle").filter(_may_match("earlier", "later"))
-    settled = alike(met.select(F.col("earlier.id").alias("earlier"), F.col("later.id").alias("later")))
-    others = later.join(settled.select(F.col("id").alias("_id")), F.col("later.id") == F.col("_id"), "left_anti")
-    pairs = others.join(shared.withColumnRenamed("set", "earlier"), "shingle").filter(_may_match("earlier", "later"))
-    repeats = settled.union(alike(pairs.select(F.col("earlier.id").alias("earlier"), F.col("later.id").alias("later"))))
-    judged = lines.select("doc_id", "line", "id").join(sets.select("id", "first").join(repeats.withColumn("repeats", F.lit(True)), "id", "left"), "id")
-    return judged.filter((here != F.col("first")) | F.col("repeats").isNotNull()).select("doc_id", "line")
-
-
-def _shingles_of(docs: DataFrame, wanted: DataFrame, rarity: Column) -> DataFrame:
-    """The whole shingle sets of some lines (``id, first``), read from the texts again: ``id, set``."""
-    at = wanted.groupBy("first.doc_id").agg(F.collect_list(F.struct("first.line", "id")).alias("at"))
-    marked = cell_table(wanted.select(_cell(F.xxhash64("first.doc_id")), F.lit(1).alias("value")).distinct())
-    texts = docs.select("doc_id", "text").filter(F.get(marked, _cell(F.xxhash64("doc_id"))) == 1).join(at, "doc_id")
-    split = texts.select(split_lines(F.col("text")).alias("lines"), "at")
-    found = split.select(F.explode(F.transform("at", lambda a: F.struct(a["id"].alias("id"), F.get("lines", a["line"]).alias("words")))).alias("at"))
-    return found.select("at.id", rarest_first(F.col("at.words"), rarity).alias("set"))
+    met = later.join(heads, "shingle").filter(_may_match(a, b))
+    settled = alike(met)
+
+    others = later.join(settled.select(F.col("id").alias("_id")), b["id"] == F.col("_id"), "left_anti")
+    pairs = others.join(shared.withColumnRenamed("set", "earlier"), "shingle").filter(_may_match(a, b))
+    repeats = settled.union(alike(pairs)).withColumn("repeats", F.lit(True))
+    judged = firsts.join(repeats, "id", "left").filter("copies > 1 or repeats").select("id", "first", "repeats")
+    return lines.select("doc_id", "line", "id").join(judged, "id").filter(
+        (F.struct("doc_id", "line") != F.col("first")) | F.col("repeats").isNotNull()).select("doc_id", "line")
 
 
 def remove_repeated_lines(docs: DataFrame, counted: bool = False) -> DataFrame:

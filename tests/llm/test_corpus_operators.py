@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from cardledger.llm import chat, fingerprints, language, lines, mixing, near_duplicates, neighbours, packing, repeats, sharding
-from cardledger.llm.common import connected_components, share_package
+from cardledger.llm.common import connected_components, share_package, store
 
 DOCS = "doc_id long, text string, lang string, score string"
 
@@ -91,6 +91,24 @@ def test_lines_match_brute_force(docs, texts):
     assert [r.text for r in out.orderBy("doc_id").collect()] == want
 
 
+def test_long_lines_with_a_common_passage_form_no_pairs(spark, monkeypatch):
+    rng = random.Random(5)
+    letters = "abcdefghijklmnopqrst"
+    text = lambda n: " ".join(rng.choices(letters, k=n))
+    passage = " ".join(rng.sample(letters * 2, 40))
+    docs = spark.createDataFrame([(i, f"{text(90)} {passage} {text(90)}") for i in range(40)], "doc_id long, text string")
+    pairs = []
+
+    def stored(df, purpose):
+        if purpose == "candidate-pairs":
+            pairs.append(df.count())
+        return store(df, purpose)
+
+    monkeypatch.setattr(lines, "store", stored)
+    assert lines.repeated_lines(docs).count() == 0
+    assert pairs == [0, 0]
+
+
 def test_copies_without_new_lines_are_dropped(spark):
     made = [(1, "one two\nthree"), (2, "three\none two"), (3, "three\nfour"), (4, " \n"), (5, None), (6, "one two\n\nthree")]
     docs = spark.createDataFrame([(i, t, len(t or "")) for i, t in made], "doc_id long, text string, n_chars int")
