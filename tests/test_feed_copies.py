@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from cardledger.plans.ledger import LISTED_ONLY, Ledger
-from cardledger.sources.tables import repeated_marks, without_copies
+from cardledger.sources.tables import mostly_among, repeated_marks, without_copies
 from tests.feeds import worked_example
 
 
@@ -26,3 +26,12 @@ def test_billing_stores_no_texts_of_movements(spark):
     assert full.listed.select("description", "reference").count() == lean.assigned.count() > 0
     assert not set(LISTED_ONLY) & set(lean.assigned.columns)
     assert sorted(map(str, full.assigned.collect())) == sorted(map(str, lean.assigned.collect()))
+
+
+def test_rows_of_few_keys_are_picked_without_a_shuffle(spark):
+    rows = spark.range(20_000).selectExpr("id as seq", "concat('card-', id % 5000) as card_code")
+    wanted = spark.createDataFrame([("card-7",), ("card-4999",), ("card-none",)], "card_code string")
+    left = mostly_among(rows, "card_code", wanted)
+    assert left.columns == rows.columns
+    assert left.filter("card_code in ('card-7', 'card-4999')").count() == 8
+    assert left.count() < 100
