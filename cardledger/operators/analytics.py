@@ -298,11 +298,11 @@ def minimum_payment_history(statements: DataFrame, as_of: dt.date) -> DataFrame:
                     F.count("*").over(run).cast("int").alias("run_length")))
 
 
-def dormant_accounts(masters: DataFrame, resolved: DataFrame, positions: DataFrame,
+def dormant_accounts(masters: DataFrame, movements: DataFrame, positions: DataFrame,
                      as_of: dt.date, days: int = 90) -> DataFrame:
     """Masters open for ``days`` days that had no movement on any card in that time."""
     since = F.date_sub(F.lit(as_of), days)
-    last = resolved.groupBy("master_code").agg(F.max("op_date").alias("last_movement_on"))
+    last = movements.groupBy("master_code").agg(F.max("op_date").alias("last_movement_on"))
     return (masters.filter(F.col("opened_on") <= since).join(last, "master_code", "left")
             .filter(F.col("last_movement_on").isNull() | (F.col("last_movement_on") <= since))
             .join(positions.select("master_code", "balance"), "master_code")
