@@ -224,7 +224,7 @@ def ledger_control_totals(led) -> DataFrame:
     parts = [
         count("n_masters", led.masters),
         count("n_additional", led.additionals),
-        count("n_movements", led.resolved),
+        count("n_movements", led.assigned),
         count("n_reissues", led.cards.filter(F.col("replaces").isNotNull())),
         count("n_rejected", led.rejects),
         count("n_suspicious", led.suspicious),
