@@ -109,6 +109,30 @@ def test_long_lines_with_a_common_passage_form_no_pairs(spark, monkeypatch):
     assert pairs == [0, 0]
 
 
+def test_a_large_group_of_similar_lines_forms_few_pairs(spark, monkeypatch):
+    rng = random.Random(8)
+    passage = [f"w{i}" for i in range(55)]
+    made = []  # made-up variants of one line, each with two words of its own
+    for i in range(300):
+        words = passage.copy()
+        for at in rng.sample(range(len(words)), 2):
+            words[at] = f"x{i}"
+        made.append(" ".join(words))
+    sets = [{tuple(t.split()[p:p + 5]) for p in range(51)} for t in made]
+    want = {i for i, s in enumerate(sets) if any(4 * len(s & e) >= 3 * len(s | e) for e in sets[:i])}
+    pairs = []
+
+    def stored(df, purpose):
+        if purpose == "candidate-pairs":
+            pairs.append(df.count())
+        return store(df, purpose)
+
+    monkeypatch.setattr(lines, "store", stored)
+    found = lines.repeated_lines(spark.createDataFrame(list(enumerate(made)), "doc_id long, text string"))
+    assert {r.doc_id for r in found.collect()} == want
+    assert sum(pairs) < 2 * len(made)
+
+
 def test_copies_without_new_lines_are_dropped(spark):
     made = [(1, "one two\nthree"), (2, "three\none two"), (3, "three\nfour"), (4, " \n"), (5, None), (6, "one two\n\nthree")]
     docs = spark.createDataFrame([(i, t, len(t or "")) for i, t in made], "doc_id long, text string, n_chars int")
