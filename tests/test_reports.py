@@ -109,3 +109,23 @@ def test_card_lists_of_administrators_are_made_on_all_cores(spark):
     made_by = rows.filter("request_id % 20 = 0").select(F.spark_partition_id()).distinct().count()
     assert made_by >= spark.sparkContext.defaultParallelism
     assert rows.count() == 100 * 1000 + 950
+
+
+def test_answers_on_one_busy_card_are_made_in_many_tasks(spark):
+    requests = spark.range(0, 40, 1, 4).selectExpr(
+        "id as request_id", "if(id % 2 = 0, 'card_movements', 'master_account_movements') as report", "'c' as card_code",
+        "if(id < 4, 2, null) as cycle")
+    movements = spark.range(0, 1000, 1, 4).selectExpr(
+        "id as seq", "int(id % 4) as cycle", "'c' as card_code", "1L as account_code", "1L as master_code", "0 as phase",
+        "date'2024-01-01' as close_date", "date'2024-01-01' as op_date", "'t' as movement_type", "'d' as description",
+        "'r' as reference", "1.0 as amount", "1.0 as new_balance")
+    cards = spark.createDataFrame([("c", 1, 1)], "card_code string, account_code long, master_code long")
+    small = "spark.sql.adaptive.coalescePartitions.enabled"  # the test's few rows would all fit in one task
+    before = spark.conf.get(small)
+    spark.conf.set(small, "false")
+    try:
+        for rows in (reports.card_movements(requests, movements), reports.master_account_movements(requests, cards, movements)):
+            assert rows.select(F.spark_partition_id()).distinct().count() >= spark.sparkContext.defaultParallelism
+            assert rows.count() == 18 * 1000 + 2 * 250
+    finally:
+        spark.conf.set(small, before)
