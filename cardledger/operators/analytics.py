@@ -102,6 +102,10 @@ def suspicious_by_card(cards: DataFrame, suspicious: DataFrame) -> DataFrame:
                     "last_use"))
 
 
+# What two posts of one purchase have in common.
+SAME_POST = ["card_code", "amount", "reference", "op_date"]
+
+
 def double_post_candidates(resolved: DataFrame) -> DataFrame:
     """Accepted movements that repeat an earlier one: same card, amount, reference and day.
 
@@ -112,7 +116,7 @@ def double_post_candidates(resolved: DataFrame) -> DataFrame:
     groups with repeats are joined back, so a hot card's rows are never
     gathered in one task.
     """
-    keys = ["card_code", "amount", "reference", "op_date"]
+    keys = SAME_POST
     repeated = (resolved.groupBy(*keys)
                 .agg(F.count("*").alias("n_posts"), F.min("seq").alias("first_seq"))
                 .filter(F.col("n_posts") > 1)
