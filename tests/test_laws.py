@@ -69,6 +69,12 @@ def test_daily_balances_cover_every_day(led):
     assert led.balances.select("master_code", "day").distinct().count() == days
 
 
+def test_daily_balances_do_not_read_the_movements_again(led):
+    def files(df):
+        return set(df.inputFiles())
+    assert files(led.balances) and not files(led.balances) & files(led.assigned)
+
+
 def test_results_do_not_depend_on_partitioning(spark, data_dir):
     path = f"{data_dir}/sf0.001"
     before = jobs.close_statements(spark, path).collect()
